@@ -88,11 +88,25 @@ SOURCE_COLUMNS = {
 }
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def spark_type(type_name: str) -> T.DataType:
     """Spark type for a declared type; ``varchar(n)`` is stored as string."""
     if type_name.startswith("varchar"):
         return T.StringType()
-    return T._parse_datatype_string(type_name)
+    if type_name.startswith("decimal(") and type_name.endswith(")"):
+        precision, scale = (int(x) for x in type_name[len("decimal("):-1].split(","))
+        return T.DecimalType(precision, scale)
+    return _SIMPLE_TYPES[type_name]
 
 
 def struct_of(columns: list[tuple[str, str]]) -> T.StructType:

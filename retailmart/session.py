@@ -29,6 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Local folders list fast; a listing job per read only pays off on remote storage.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     })
     conf.update(extra_conf or {})
     for key, value in conf.items():
