@@ -1,0 +1,214 @@
+"""Structured Streaming over delivered extract files.
+
+Deliveries land as files in a folder, the full extract first and then one
+increment per business date.  Each stream reads that folder with the file
+source (``maxFilesPerTrigger`` deliveries per micro-batch) and keeps its
+progress in a checkpoint, so a stopped stream restarts where it left off.
+
+Keyed outputs are written by ``foreachBatch`` into a partition named after the
+micro-batch id.  A micro-batch replayed after a failure overwrites its own
+partition, and keys already written are read only from earlier partitions,
+so replays neither drop nor double rows.  Within a micro-batch rows are
+ranked in delivery order (full extract, then batch date, then source id),
+which makes the result independent of how deliveries are grouped into
+micro-batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from retailmart.functions.expressions import event_date, is_refund, signed_amount
+from retailmart.operators.cleaning import dedup_keep_first
+from retailmart.schemas import ORDER_COLUMNS, struct_of
+from retailmart.sources.warehouse import Warehouse
+
+EPOCH = "epoch"
+ORDER_DELIVERY_SCHEMA = struct_of([("id", "bigint")] + ORDER_COLUMNS + [("batch_date", "date")])
+ACTIVITY_DELIVERY_SCHEMA = struct_of([
+    ("id", "bigint"), ("uniq_id", "string"), ("date_time", "timestamp_ntz"), ("customer_id", "bigint"),
+    ("action", "string"), ("batch_date", "date"),
+])
+LISTING_SCHEMA = struct_of([
+    ("path", "string"), ("file_name", "string"), ("batch_date", "date"), ("length", "bigint"),
+    ("modified_at", "timestamp_ntz"),
+])
+
+
+def delivery_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """Stream of rows from Parquet delivery files under ``landing``, oldest files first."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").parquet(landing))
+
+
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything delivered so far, then stop; progress stays in ``checkpoint``."""
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _delivery_rank(df: DataFrame) -> DataFrame:
+    return df.withColumn("_full", F.when(F.col("batch_date").isNull(), 0).otherwise(1))
+
+
+def _earlier(wh: Warehouse, table: str, schema: T.StructType, epoch_id: int) -> DataFrame:
+    return wh.read(table, schema).where(F.col(EPOCH) < F.lit(epoch_id))
+
+
+def _write_epoch(wh: Warehouse, table: str, rows: DataFrame, epoch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{wh.path(table)}/{EPOCH}={epoch_id}")
+
+
+STAGED_ORDERS = "stream/user_order_log"
+STAGED_ORDERS_SCHEMA = struct_of(ORDER_COLUMNS + [("batch_date", "date"), (EPOCH, "bigint")])
+DAY_SALES = "stream/daily_sales_deltas"
+DAY_SALES_SCHEMA = struct_of([("sale_date", "date"), ("orders", "bigint"), ("refunds", "bigint"),
+                              ("net_revenue", "decimal(24,2)"), (EPOCH, "bigint")])
+
+
+def first_deliveries(batch: DataFrame, earlier_keys: DataFrame) -> DataFrame:
+    """Rows of a micro-batch whose ``uniq_id`` is new: its first row in delivery order.
+
+    Rows with a NULL ``uniq_id`` all pass.
+    """
+    ranked = _delivery_rank(batch)
+    keyed = ranked.where(F.col("uniq_id").isNotNull())
+    first = dedup_keep_first(keyed, "uniq_id", ["_full", "batch_date", "id"])
+    seen = earlier_keys.select(F.col("uniq_id").alias("_seen"))
+    new = first.join(seen, first["uniq_id"] == seen["_seen"], "left_anti")
+    return new.unionByName(ranked.where(F.col("uniq_id").isNull())).drop("_full")
+
+
+def stage_order_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
+                       files_per_batch: int = 1) -> None:
+    """Stage the order deliveries once per ``uniq_id`` and keep per-day sales totals up to date.
+
+    Each micro-batch appends its new rows (without ``id``) to the staged
+    stream table and the signed sales of those rows per event day to a table
+    of day deltas; late rows count toward their own event day.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        earlier = _earlier(wh, STAGED_ORDERS, STAGED_ORDERS_SCHEMA, epoch_id)
+        kept = first_deliveries(batch, earlier.where(F.col("uniq_id").isNotNull())).drop("id")
+        kept = kept.checkpoint(eager=True)
+        _write_epoch(wh, STAGED_ORDERS, kept, epoch_id)
+        deltas = kept.where(F.col("date_time").isNotNull()).groupBy(event_date("date_time").alias("sale_date")).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(is_refund("status")).alias("refunds"),
+            F.sum(signed_amount("payment_amount", "status")).cast("decimal(24,2)").alias("net_revenue"),
+        )
+        _write_epoch(wh, DAY_SALES, deltas, epoch_id)
+
+    run_to_end(delivery_stream(spark, landing, ORDER_DELIVERY_SCHEMA, files_per_batch), handle, checkpoint)
+
+
+def staged_order_stream(wh: Warehouse) -> DataFrame:
+    """The rows staged by :func:`stage_order_stream` so far."""
+    return wh.read(STAGED_ORDERS, STAGED_ORDERS_SCHEMA).drop(EPOCH)
+
+
+def daily_sales_totals(wh: Warehouse) -> DataFrame:
+    """Running signed sales per event day over everything staged so far."""
+    return wh.read(DAY_SALES, DAY_SALES_SCHEMA).groupBy("sale_date").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("refunds").cast("bigint").alias("refunds"),
+        F.sum("net_revenue").cast("decimal(24,2)").alias("net_revenue"),
+    )
+
+
+ITEM_MEMBERS = "stream/d_item"
+ITEM_MEMBERS_SCHEMA = struct_of([("item_id", "int"), ("item_name", "string"), ("first_batch", "date"),
+                                 (EPOCH, "bigint")])
+
+
+def grow_item_members(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
+                      files_per_batch: int = 1) -> None:
+    """Grow an item dimension from the order deliveries.
+
+    An item's members are its distinct (id, name) pairs in the first delivery
+    that contains the item; names seen in later deliveries never enter.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        rows = _delivery_rank(batch.where(F.col("item_id").isNotNull()))
+        ranked = rows.withColumn("_order", F.struct("_full", "batch_date"))
+        firsts = ranked.groupBy("item_id").agg(F.min("_order").alias("_first"))
+        in_first = ranked.join(firsts, "item_id").where(F.col("_order").eqNullSafe(F.col("_first")))
+        members = in_first.select("item_id", "item_name", F.col("batch_date").alias("first_batch")).distinct()
+        known = _earlier(wh, ITEM_MEMBERS, ITEM_MEMBERS_SCHEMA, epoch_id).select(F.col("item_id").alias("_known"))
+        new = members.join(known, members["item_id"] == known["_known"], "left_anti")
+        _write_epoch(wh, ITEM_MEMBERS, new, epoch_id)
+
+    run_to_end(delivery_stream(spark, landing, ORDER_DELIVERY_SCHEMA, files_per_batch), handle, checkpoint)
+
+
+def item_members(wh: Warehouse) -> DataFrame:
+    return wh.read(ITEM_MEMBERS, ITEM_MEMBERS_SCHEMA).drop(EPOCH)
+
+
+NULL_COUNTS = "stream/customer_null_counts"
+
+
+def count_customer_nulls(spark: SparkSession, landings: dict[str, str], wh: Warehouse, checkpoint: str,
+                         files_per_batch: int = 1) -> None:
+    """Rows and rows without a customer per (log, delivered batch), as a streaming aggregate.
+
+    The running counts live in the stream's state store; every micro-batch
+    rewrites the small result table with the complete current counts.
+    """
+    streams = []
+    for table, landing in landings.items():
+        schema = ORDER_DELIVERY_SCHEMA if table == "user_order_log" else ACTIVITY_DELIVERY_SCHEMA
+        streams.append(delivery_stream(spark, landing, schema, files_per_batch)
+                       .select(F.lit(table).alias("table_name"), "batch_date", "customer_id"))
+    merged = streams[0]
+    for s in streams[1:]:
+        merged = merged.unionByName(s)
+    counts = merged.groupBy("table_name", "batch_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
+    )
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(wh.path(NULL_COUNTS))
+
+    query = (counts.writeStream.outputMode("complete").foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def customer_null_counts(wh: Warehouse) -> DataFrame:
+    return wh.read(NULL_COUNTS)
+
+
+LANDED = "stream/landed_files"
+LANDED_SCHEMA = struct_of([("path", "string"), ("file_name", "string"), ("batch_date", "date"),
+                           ("length", "bigint"), ("modified_at", "timestamp_ntz"), (EPOCH, "bigint")])
+
+
+def land_new_files(spark: SparkSession, listing_landing: str, wh: Warehouse, checkpoint: str,
+                   files_per_batch: int = 1) -> None:
+    """Land each listed file path once, from a stream of file listings.
+
+    A path's first listing row (by ``modified_at``, then path) lands; later
+    rows for a landed path, such as a rewrite, are ignored.  Empty and
+    unexpected files land like any other.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        first = dedup_keep_first(batch, "path", ["modified_at", "length", "file_name"])
+        landed = _earlier(wh, LANDED, LANDED_SCHEMA, epoch_id).select(F.col("path").alias("_landed"))
+        new = first.where(F.col("path").isNotNull()).join(landed, F.col("path") == F.col("_landed"), "left_anti")
+        _write_epoch(wh, LANDED, new, epoch_id)
+
+    run_to_end(delivery_stream(spark, listing_landing, LISTING_SCHEMA, files_per_batch), handle, checkpoint)
+
+
+def landed_files(wh: Warehouse) -> DataFrame:
+    return wh.read(LANDED, LANDED_SCHEMA).drop(EPOCH)
