@@ -98,6 +98,21 @@ def write_retention(wh: Warehouse, retention: DataFrame) -> int:
     return wh.overwrite("mart/f_customer_retention", staged)
 
 
+def dimension_sources(wh: Warehouse, ds: dt.date, refreshed_before: bool) -> DataFrame:
+    """Staged order rows that can hold members the dimensions lack.
+
+    After a completed refresh the dimensions hold every non-NULL key staged so
+    far, and a daily run only removes rows or adds the batch's rows; so a key
+    new to the dimensions, and every row carrying it, came in batch ``ds``.
+    The refresh then reads only that batch's partitions instead of the whole
+    staged history.  The first refresh of a warehouse reads everything.
+    """
+    staged = ST.read_staged(wh, "user_order_log")
+    if refreshed_before:
+        return staged.where(F.col("batch_date") == F.lit(ds))
+    return staged
+
+
 def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date, journal: Journal,
               calendar_start: dt.date = CALENDAR_START, calendar_end: dt.date = CALENDAR_END,
               keep_history: bool = False, stop_after: tuple[str, str] | None = None) -> None:
@@ -106,9 +121,12 @@ def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date,
     for source in ("user_order_log", "user_activity_log", "customer_research"):
         _step(journal, key, f"stage_{source}",
               lambda s=source: ST.stage_increment(wh, spark, tables_dir, s, ds), stop_after)
+    refreshed_before = any(step in ("d_city", "d_item", "d_customer") and run != key and run != INITIAL_KEY
+                           for run, step in journal.done)
     for dimension in ("d_city", "d_item", "d_customer"):
         _step(journal, key, dimension,
-              lambda d=dimension: PD.add_members(wh, ST.read_staged(wh, "user_order_log"), d, sql_not_in=False),
+              lambda d=dimension: PD.add_members(wh, dimension_sources(wh, ds, refreshed_before), d,
+                                                 sql_not_in=False),
               stop_after)
 
     def sales() -> int:
