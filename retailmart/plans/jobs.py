@@ -131,7 +131,9 @@ def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date,
 
     def sales() -> int:
         calendar = S.d_calendar(spark, calendar_start, calendar_end)
-        return wh.overwrite("mart/f_sales", S.f_sales(ST.read_staged(wh, "user_order_log"), calendar, ds))
+        staged = ST.read_staged(wh, "user_order_log")
+        day = staged.where(F.col("event_date") == F.lit(ds))
+        return wh.overwrite("mart/f_sales", S.f_sales(day, calendar, ds))
 
     _step(journal, key, "f_sales", sales, stop_after)
 
