@@ -59,6 +59,10 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame, mode: str, partition_by: list[str] | None,
                dynamic: bool = False) -> int:
         obs = Observation()
+        if partition_by:
+            # Cluster rows by partition so each partition gets few, evenly sized files;
+            # adaptive execution merges small partitions and splits large ones.
+            df = df.hint("rebalance", *partition_by)
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode(mode)
         if dynamic:
