@@ -139,7 +139,8 @@ def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date,
 
     def retention() -> int:
         orders = ST.read_staged(wh, "user_order_log")
-        rows = write_retention(wh, R.f_customer_retention(orders, wh.read("mart/f_sales"), ds))
+        sales_rows = journal.done.get((key, "f_sales"))
+        rows = write_retention(wh, R.f_customer_retention(orders, wh.read("mart/f_sales"), ds, sales_rows))
         if keep_history:
             history = wh.read("mart/f_customer_retention").select(F.lit(ds).alias("ds"), "*")
             history.write.mode("overwrite").parquet(f"{wh.path('mart/retention_history')}/ds={key}")

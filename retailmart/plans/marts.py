@@ -56,19 +56,23 @@ def run_f_customer_retention(spark: SparkSession, tables_dir: str, ds: dt.date =
 
 
 def retention_for_day(spark: SparkSession, tables_dir: str, ds: dt.date = BUSINESS_DATE) -> DataFrame:
+    """Retention of ``ds``; the day's sales are counted first so a small day can cut the history scan."""
     orders = orders_of(spark, tables_dir)
-    return R.f_customer_retention(orders, sales_for_day(spark, orders, ds), ds)
+    sales = sales_for_day(spark, orders, ds)
+    return R.f_customer_retention(orders, sales, ds, sales_rows=sales.count())
 
 
 def run_customer_item_rollup(spark: SparkSession, tables_dir: str, ds: dt.date = BUSINESS_DATE) -> DataFrame:
     orders = orders_of(spark, tables_dir)
-    return R.customer_item_rollup(orders, sales_for_day(spark, orders, ds), exact_refund_count=True)
+    sales = sales_for_day(spark, orders, ds)
+    return R.customer_item_rollup(orders, sales, exact_refund_count=True, sales_rows=sales.count())
 
 
 def run_item_segments(spark: SparkSession, tables_dir: str, ds: dt.date = BUSINESS_DATE) -> DataFrame:
     """Per-item segments of ``ds`` before the latest-order filter."""
     orders = orders_of(spark, tables_dir)
-    rollup = R.customer_item_rollup(orders, sales_for_day(spark, orders, ds), exact_refund_count=False)
+    sales = sales_for_day(spark, orders, ds)
+    rollup = R.customer_item_rollup(orders, sales, exact_refund_count=False, sales_rows=sales.count())
     seg = R.item_segments(rollup)
     return seg.select(
         "item_id",
@@ -83,7 +87,8 @@ def run_item_segments(spark: SparkSession, tables_dir: str, ds: dt.date = BUSINE
 def run_items_last_ordered_on(spark: SparkSession, tables_dir: str, ds: dt.date = dt.date(2026, 12, 15)) -> DataFrame:
     """Items sold on ``ds`` none of whose buyers ordered them again later."""
     orders = orders_of(spark, tables_dir)
-    rollup = R.customer_item_rollup(orders, sales_for_day(spark, orders, ds), exact_refund_count=False)
+    sales = sales_for_day(spark, orders, ds)
+    rollup = R.customer_item_rollup(orders, sales, exact_refund_count=False, sales_rows=sales.count())
     per_item = rollup.groupBy("item_id").agg(F.max("order_date").alias("order_date"))
     return R.items_last_ordered_on(per_item, ds)
 
