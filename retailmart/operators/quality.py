@@ -22,7 +22,7 @@ FAIL = Decimal("1.00")
 CHECK_COLUMNS = ["table_name", "dq_check_name", "observed", "dq_check_result"]
 
 
-def verdict(passed: Column) -> Column:
+def outcome(passed: Column) -> Column:
     """0.00 when ``passed`` holds, else 1.00, as numeric(8,2)."""
     return F.when(passed, F.lit(PASS)).otherwise(F.lit(FAIL)).cast("decimal(8,2)")
 
@@ -44,7 +44,7 @@ def _check_rows(aggregate: DataFrame, checks: list[tuple[str, str, Column, Colum
     """Turn one aggregated row into one row per check without re-reading the input."""
     structs = [
         F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("dq_check_name"),
-                 observed.cast("bigint").alias("observed"), verdict(passed).alias("dq_check_result"))
+                 observed.cast("bigint").alias("observed"), outcome(passed).alias("dq_check_result"))
         for table, name, observed, passed in checks
     ]
     return aggregate.select(F.inline(F.array(*structs)))
@@ -136,7 +136,7 @@ def source_arrival_check(listing: DataFrame, expected: DataFrame) -> DataFrame:
     arrived = listing.groupBy("batch_date", "file_name").agg(F.max(F.col("length") > 0).alias("arrived"))
     joined = expected.join(arrived, ["batch_date", "file_name"], "left")
     return joined.select("batch_date", "table_name", F.lit("file_sensor").alias("dq_check_name"),
-                         verdict(F.coalesce(F.col("arrived"), F.lit(False))).alias("dq_check_result"))
+                         outcome(F.coalesce(F.col("arrived"), F.lit(False))).alias("dq_check_result"))
 
 
 def full_extract_arrival_check(listing: DataFrame, spark: SparkSession, tables: list[str]) -> DataFrame:
@@ -147,4 +147,4 @@ def full_extract_arrival_check(listing: DataFrame, spark: SparkSession, tables:
     joined = names.join(arrived, "file_name", "left")
     return joined.select("table_name", F.lit("file_sensor").alias("dq_check_name"),
                          F.lit(None).cast("bigint").alias("observed"),
-                         verdict(F.coalesce(F.col("arrived"), F.lit(False))).alias("dq_check_result"))
+                         outcome(F.coalesce(F.col("arrived"), F.lit(False))).alias("dq_check_result"))

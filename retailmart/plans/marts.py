@@ -142,8 +142,9 @@ def run_cascade_item_delete(spark: SparkSession, tables_dir: str, ds: dt.date =
     return wh.read("mart/f_customer_retention")
 
 
-# Reference results in DuckDB SQL over views named after the tables.  They
-# follow the mart's original formula literally, fan-out join included.
+# Expected results as DuckDB SQL over views named after the tables; the tests
+# compare each query with its statement.  These follow the mart's formula as
+# written, fan-out join included.
 F_SALES_SQL = """
 SELECT CAST(CASE WHEN DATE '{ds}' BETWEEN DATE '{cal_start}' AND DATE '{cal_end}'
                  THEN year(DATE '{ds}') * 10000 + month(DATE '{ds}') * 100 + day(DATE '{ds}') END AS INTEGER) AS date_id,
@@ -269,8 +270,8 @@ WHERE r.item_id IS NULL
 """
 
 
-def reference_sql(template: str, ds: dt.date = BUSINESS_DATE, cal_start: dt.date = CALENDAR_START,
+def fill_sql_dates(template: str, ds: dt.date = BUSINESS_DATE, cal_start: dt.date = CALENDAR_START,
                   cal_end: dt.date = CALENDAR_END) -> str:
-    """Fill a reference SQL template with its dates."""
+    """Fill an expected-result SQL template with its dates."""
     return template.replace("{ds}", ds.isoformat()).replace("{cal_start}", cal_start.isoformat()).replace(
         "{cal_end}", cal_end.isoformat()).replace("{{ds}}", ds.isoformat())

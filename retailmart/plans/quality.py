@@ -144,7 +144,8 @@ def run_stage_price_log(spark: SparkSession, tables_dir: str, warehouse: str | N
     return _staged_full(spark, tables_dir, "price_log", warehouse)
 
 
-# Reference results in DuckDB SQL over views named after the tables.
+# Expected results as DuckDB SQL over views named after the tables; the tests
+# compare each query with its statement.
 CUSTOMER_NULL_CHECKS_SQL = """
 SELECT t AS table_name, t || '_isNull' AS dq_check_name, n AS observed,
        CAST(CASE WHEN n = 0 THEN 0 ELSE 1 END AS DECIMAL(8,2)) AS dq_check_result

@@ -220,7 +220,8 @@ def replace_day(wh: Warehouse, table: str, batch: DataFrame, ds: dt.date) -> int
     return materialized.count()
 
 
-# Reference results in DuckDB SQL over views named after the tables.
+# Expected results as DuckDB SQL over views named after the tables; the tests
+# compare each query with its statement.
 DAILY_REVENUE_BY_CITY_SQL = """
 SELECT CAST(date_time AS DATE) AS sale_date, city_id, count(*) AS orders,
        count(*) FILTER (WHERE status = 'refunded') AS refunds, CAST(sum(quantity) AS BIGINT) AS units,
@@ -311,7 +312,7 @@ SELECT * FROM user_order_log WHERE batch_date = DATE '{ds}'
 
 
 def fill_dates(sql: str, **dates: dt.date) -> str:
-    """Fill a reference SQL template's ``{name}`` date placeholders."""
+    """Fill an expected-result SQL template's ``{name}`` date placeholders."""
     for name, value in dates.items():
         sql = sql.replace("{" + name + "}", value.isoformat())
     return sql

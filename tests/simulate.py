@@ -1,4 +1,4 @@
-"""Row-by-row rendering of the daily staging rules in DuckDB, used as a brute-force reference.
+"""Row-by-row rendering of the daily staging rules in DuckDB, used as a brute-force check.
 
 It follows the rules literally, one statement per rule and one day at a time,
 with no partitioning or incremental shortcuts.
@@ -70,7 +70,7 @@ class Simulation:
             self.growth.append((ds, d, after - before))
 
     def retention(self, ds: dt.date) -> list[tuple]:
-        return self.con.execute(marts.reference_sql(marts.F_CUSTOMER_RETENTION_SQL, ds=ds)).fetchall()
+        return self.con.execute(marts.fill_sql_dates(marts.F_CUSTOMER_RETENTION_SQL, ds=ds)).fetchall()
 
     def run(self, start: dt.date, end: dt.date) -> list[tuple]:
         rows: list[tuple] = []
