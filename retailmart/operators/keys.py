@@ -56,9 +56,25 @@ def cascade_delete(child: DataFrame, deleted_parents: DataFrame, key: str) -> Da
     return child.join(gone, child[key] == gone["_gone_key"], "left_anti")
 
 
-def skip_known_rows(batch: DataFrame, staged: DataFrame, key: str = "uniq_id") -> DataFrame:
-    """Batch rows whose ``key`` is NULL or not yet staged; repeats within the batch stay."""
+# Largest batch whose keys are broadcast to find which of them are already
+# staged; 36-character keys keep that broadcast within a few tens of MB.
+KEY_FILTER_BROADCAST_ROWS = 500_000
+
+
+def skip_known_rows(batch: DataFrame, staged: DataFrame, key: str = "uniq_id",
+                    batch_rows: int | None = None) -> DataFrame:
+    """Batch rows whose ``key`` is NULL or not yet staged; repeats within the batch stay.
+
+    The staged side holds every key ever loaded.  When the caller knows the
+    batch's row count and it is within :data:`KEY_FILTER_BROADCAST_ROWS`, the
+    batch's keys are broadcast and the staged keys are cut to them map-side,
+    so the history is scanned but never shuffled; the anti-join then runs
+    against that small set.  Otherwise both sides are hash-partitioned on the key.
+    """
     known = staged.where(F.col(key).isNotNull()).select(F.col(key).alias("_known_key"))
+    if batch_rows is not None and batch_rows <= KEY_FILTER_BROADCAST_ROWS:
+        wanted = F.broadcast(batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_known_key")).distinct())
+        known = F.broadcast(known.join(wanted, "_known_key", "left_semi").distinct())
     return batch.join(known, batch[key] == known["_known_key"], "left_anti")
 
 

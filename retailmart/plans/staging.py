@@ -117,7 +117,7 @@ def stage_log_batch(wh: Warehouse, source: str, batch_rows: DataFrame, ds: dt.da
         & (F.col("batch_date").isNull() | (F.col("batch_date") != F.lit(ds)))
     )
     cleaned = clean_extract(batch_rows, source)
-    kept = _staged_shape(skip_known_rows(cleaned, remaining, "uniq_id"), source, ds)
+    kept = _staged_shape(skip_known_rows(cleaned, remaining, "uniq_id", batch_rows=batch_rows.count()), source, ds)
     obs = Observation()
     kept = kept.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
     same_day = kept.where(F.col("event_date") == F.lit(ds)).drop("event_date")

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from retailmart.functions.expressions import event_date, is_refund, signed_amount
 from retailmart.operators.cleaning import dedup_keep_first
+from retailmart.operators.keys import skip_known_rows
 from retailmart.schemas import ORDER_COLUMNS, struct_of
 from retailmart.sources.warehouse import Warehouse
 
@@ -71,16 +72,16 @@ DAY_SALES_SCHEMA = struct_of([("sale_date", "date"), ("orders", "bigint"), ("ref
                               ("net_revenue", "decimal(24,2)"), (EPOCH, "bigint")])
 
 
-def first_deliveries(batch: DataFrame, earlier_keys: DataFrame) -> DataFrame:
+def first_deliveries(batch: DataFrame, earlier_keys: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Rows of a micro-batch whose ``uniq_id`` is new: its first row in delivery order.
 
-    Rows with a NULL ``uniq_id`` all pass.
+    Rows with a NULL ``uniq_id`` all pass.  ``batch_rows``, when known, lets a
+    small micro-batch look its keys up without shuffling the earlier keys.
     """
     ranked = _delivery_rank(batch)
     keyed = ranked.where(F.col("uniq_id").isNotNull())
     first = dedup_keep_first(keyed, "uniq_id", ["_full", "batch_date", "id"])
-    seen = earlier_keys.select(F.col("uniq_id").alias("_seen"))
-    new = first.join(seen, first["uniq_id"] == seen["_seen"], "left_anti")
+    new = skip_known_rows(first, earlier_keys.select("uniq_id"), "uniq_id", batch_rows=batch_rows)
     return new.unionByName(ranked.where(F.col("uniq_id").isNull())).drop("_full")
 
 
@@ -95,7 +96,7 @@ def stage_order_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpo
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         earlier = _earlier(wh, STAGED_ORDERS, STAGED_ORDERS_SCHEMA, epoch_id)
-        kept = first_deliveries(batch, earlier.where(F.col("uniq_id").isNotNull())).drop("id")
+        kept = first_deliveries(batch, earlier.where(F.col("uniq_id").isNotNull()), batch.count()).drop("id")
         kept = kept.checkpoint(eager=True)
         _write_epoch(wh, STAGED_ORDERS, kept, epoch_id)
         deltas = kept.where(F.col("date_time").isNotNull()).groupBy(event_date("date_time").alias("sale_date")).agg(
