@@ -14,6 +14,8 @@ step interrupted half-way is itself repeatable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +90,25 @@ def _step(journal: Journal, run_key: str, step: str, action, stop_after: tuple[s
         raise StopRequested(f"stopped after {step} of {run_key}")
 
 
+def _steps_together(journal: Journal, run_key: str, steps: list[tuple[str, Callable[[], int]]],
+                    stop_after: tuple[str, str] | None) -> None:
+    """Run independent steps as concurrent Spark jobs; each is journalled when it finishes.
+
+    A stop requested after one of them takes effect once the whole group is done.
+    """
+    pending = [(step, action) for step, action in steps if (run_key, step) not in journal.done]
+    if len(pending) > 1:
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            futures = {step: pool.submit(action) for step, action in pending}
+            for step, future in futures.items():
+                journal.record(run_key, step, future.result())
+    elif pending:
+        step, action = pending[0]
+        journal.record(run_key, step, action())
+    if stop_after is not None and stop_after[0] == run_key and stop_after[1] in {s for s, _ in steps}:
+        raise StopRequested(f"stopped after {stop_after[1]} of {run_key}")
+
+
 def write_retention(wh: Warehouse, retention: DataFrame) -> int:
     """Overwrite the retention mart after checking every item has a parent in ``d_item``."""
     staged = retention.checkpoint(eager=True)
@@ -118,16 +139,17 @@ def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date,
               keep_history: bool = False, stop_after: tuple[str, str] | None = None) -> None:
     """One daily increment for ``ds``; finished steps are skipped."""
     key = ds.isoformat()
-    for source in ("user_order_log", "user_activity_log", "customer_research"):
-        _step(journal, key, f"stage_{source}",
-              lambda s=source: ST.stage_increment(wh, spark, tables_dir, s, ds), stop_after)
+    _steps_together(journal, key, [
+        (f"stage_{source}", lambda s=source: ST.stage_increment(wh, spark, tables_dir, s, ds))
+        for source in ("user_order_log", "user_activity_log", "customer_research")
+    ], stop_after)
     refreshed_before = any(step in ("d_city", "d_item", "d_customer") and run != key and run != INITIAL_KEY
                            for run, step in journal.done)
-    for dimension in ("d_city", "d_item", "d_customer"):
-        _step(journal, key, dimension,
-              lambda d=dimension: PD.add_members(wh, dimension_sources(wh, ds, refreshed_before), d,
-                                                 sql_not_in=False),
-              stop_after)
+    _steps_together(journal, key, [
+        (dimension, lambda d=dimension: PD.add_members(wh, dimension_sources(wh, ds, refreshed_before), d,
+                                                       sql_not_in=False))
+        for dimension in ("d_city", "d_item", "d_customer")
+    ], stop_after)
 
     def sales() -> int:
         calendar = S.d_calendar(spark, calendar_start, calendar_end)
@@ -158,14 +180,13 @@ def backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, start: dt.date
     stopped backfill resumes where it stopped and a finished one changes nothing.
     """
     journal = Journal(wh)
+    initial = []
     if seed_dimensions:
-        for dimension in ("d_city", "d_item", "d_customer"):
-            _step(journal, INITIAL_KEY, f"seed_{dimension}",
-                  lambda d=dimension: wh.overwrite(PD.dimension_table(d), spark.read.parquet(
-                      f"{tables_dir.rstrip('/')}/{d}.parquet")), stop_after)
-    for source in ("user_order_log", "user_activity_log", "customer_research", "price_log"):
-        _step(journal, INITIAL_KEY, f"load_{source}",
-              lambda s=source: ST.initial_load(spark, tables_dir, wh, (s,))[s], stop_after)
+        initial += [(f"seed_{d}", lambda d=d: wh.overwrite(PD.dimension_table(d), spark.read.parquet(
+            f"{tables_dir.rstrip('/')}/{d}.parquet"))) for d in ("d_city", "d_item", "d_customer")]
+    initial += [(f"load_{s}", lambda s=s: ST.initial_load(spark, tables_dir, wh, (s,))[s])
+                for s in ("user_order_log", "user_activity_log", "customer_research", "price_log")]
+    _steps_together(journal, INITIAL_KEY, initial, stop_after)
     for ds in _days(start, end):
         daily_run(spark, tables_dir, wh, ds, journal, keep_history=keep_history, stop_after=stop_after)
     return journal
