@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from retailmart.functions.expressions import event_date, is_refund, signed_amount
 from retailmart.operators.cleaning import dedup_keep_first
 from retailmart.operators.keys import skip_known_rows
-from retailmart.schemas import ORDER_COLUMNS, struct_of
+from retailmart.schemas import ORDER_COLUMNS, spark_type, struct_of
 from retailmart.sources.warehouse import Warehouse
 
 EPOCH = "epoch"
@@ -213,3 +213,27 @@ def land_new_files(spark: SparkSession, listing_landing: str, wh: Warehouse, che
 
 def landed_files(wh: Warehouse) -> DataFrame:
     return wh.read(LANDED, LANDED_SCHEMA).drop(EPOCH)
+
+
+def land_csv_files(spark: SparkSession, source: str, dest: str, columns: list[tuple[str, str]],
+                   checkpoint: str, files_per_batch: int = 100) -> None:
+    """Land headed CSV extracts from ``source`` into Parquet at ``dest``, each file once.
+
+    The file source remembers every path it has processed in ``checkpoint``,
+    so a file rewritten under a landed name is not landed again and a restart
+    lands only files it has not seen.  Headers are checked against
+    ``columns`` (``enforceSchema=False``); each row keeps the path it came from.
+    """
+    from retailmart.sources.csv import CSV_OPTIONS, READ_NULL_MARKER
+
+    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in columns])
+    stream = (spark.readStream.options(**CSV_OPTIONS).option("enforceSchema", "false")
+              .option("nullValue", READ_NULL_MARKER).option("maxFilesPerTrigger", files_per_batch)
+              .schema(text_schema).csv(source))
+    typed = stream.select(*[F.col(n).cast(spark_type(t)).alias(n) if t != "timestamp_ntz" else
+                            F.to_timestamp_ntz(F.col(n), F.lit(CSV_OPTIONS["timestampNTZFormat"])).alias(n)
+                            for n, t in columns],
+                          F.col("_metadata.file_path").alias("source_file"))
+    query = (typed.writeStream.format("parquet").option("path", dest).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
