@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailmart.session import checkpoint_root
+
 
 class Warehouse:
     """Named Parquet tables under ``root``."""
@@ -19,6 +21,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Jobs cut lineage with checkpoint(); make sure the session has a folder for it.
+        checkpoint_root(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
