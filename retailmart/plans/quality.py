@@ -211,3 +211,63 @@ FROM user_order_log
 WHERE date_time IS NOT NULL AND item_id IS NOT NULL AND customer_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+_FIRST_ORDER_ROWS = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY uniq_id ORDER BY id) AS rn
+    FROM user_order_log WHERE batch_date IS NULL) WHERE rn = 1
+"""
+
+_FIRST_ACTIVITY_ROWS = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY uniq_id ORDER BY id) AS rn
+    FROM user_activity_log WHERE batch_date IS NULL) WHERE rn = 1
+"""
+
+STAGE_ORDER_LOG_SQL = f"""
+SELECT uniq_id, date_time, city_id, city_name, customer_id, first_name, last_name, item_id, item_name,
+       quantity, payment_amount, status
+FROM ({_FIRST_ORDER_ROWS}) f
+"""
+
+STAGE_ACTIVITY_LOG_SQL = f"""
+SELECT uniq_id, date_time, customer_id, action FROM ({_FIRST_ACTIVITY_ROWS}) f
+"""
+
+STAGE_CUSTOMER_RESEARCH_SQL = """
+SELECT research_date, city_id, sales_qty, sales_amt FROM customer_research WHERE batch_date IS NULL
+"""
+
+STAGE_PRICE_LOG_SQL = """
+SELECT item_name, price FROM price_log
+"""
+
+INITIAL_LOAD_SQL = f"""
+SELECT 'customer_research' AS table_name, (SELECT count(*) FROM customer_research WHERE batch_date IS NULL) AS rows_staged
+UNION ALL SELECT 'price_log', (SELECT count(*) FROM price_log)
+UNION ALL SELECT 'user_activity_log', (SELECT count(*) FROM ({_FIRST_ACTIVITY_ROWS}) a)
+UNION ALL SELECT 'user_order_log', (SELECT count(*) FROM ({_FIRST_ORDER_ROWS}) o)
+"""
+
+CHECKED_LOAD_SQL = f"""
+WITH sensor AS (
+    SELECT t AS table_name, 'file_sensor' AS dq_check_name,
+           EXISTS (SELECT 1 FROM extract_files f WHERE f.file_name = t || '.csv' AND f.batch_date IS NULL
+                   AND f.length > 0) AS passed
+    FROM (VALUES ('customer_research'), ('user_order_log'), ('user_activity_log')) v(t)
+), orders AS (SELECT * FROM ({_FIRST_ORDER_ROWS}) o), activity AS (SELECT * FROM ({_FIRST_ACTIVITY_ROWS}) a),
+checks AS (
+    SELECT * FROM sensor
+    UNION ALL SELECT 'user_order_log', 'user_order_log_isNull',
+                     (SELECT count(*) FROM orders WHERE customer_id IS NULL) = 0
+    UNION ALL SELECT 'user_activity_log', 'user_activity_log_isNull',
+                     (SELECT count(*) FROM activity WHERE customer_id IS NULL) = 0
+    UNION ALL SELECT 'user_order_log', 'check_row_count_user_order_log',
+                     (SELECT count(DISTINCT customer_id) FROM orders) BETWEEN 2.7 AND 3.3
+    UNION ALL SELECT 'user_activity_log', 'check_row_count_user_activity_log',
+                     (SELECT count(DISTINCT customer_id) FROM activity) BETWEEN 2.7 AND 3.3
+)
+SELECT table_name, dq_check_name, TIMESTAMP '{{run_date}} 00:00:00' AS datetime,
+       CAST(CASE WHEN passed THEN 0 ELSE 1 END AS DECIMAL(8,2)) AS dq_check_result
+FROM checks
+"""
