@@ -220,6 +220,57 @@ def replace_day(wh: Warehouse, table: str, batch: DataFrame, ds: dt.date) -> int
     return materialized.count()
 
 
+def latest_research(research: DataFrame) -> DataFrame:
+    """Reported units and amount per (day, city) from the latest delivery that reported them.
+
+    Deliveries run from the full extract to the latest batch date; a corrected
+    resend replaces earlier figures and exact repeats within a delivery count once.
+    """
+    rows = research.where(F.col("research_date").isNotNull() & F.col("city_id").isNotNull())
+    delivery = F.struct(F.when(F.col("batch_date").isNull(), 0).otherwise(1).alias("later"),
+                        F.col("batch_date").alias("day"))
+    ranked = rows.withColumn("_delivery", delivery)
+    latest = ranked.groupBy("research_date", "city_id").agg(F.max("_delivery").alias("_latest"))
+    kept = (ranked.join(latest, ["research_date", "city_id"])
+            .where(F.col("_delivery").eqNullSafe(F.col("_latest")))
+            .select("research_date", "city_id", "sales_qty", "sales_amt").distinct())
+    return kept.groupBy("research_date", "city_id").agg(
+        F.sum("sales_qty").alias("research_qty"),
+        F.sum("sales_amt").alias("research_amt"),
+    )
+
+
+def orders_once(orders: DataFrame) -> DataFrame:
+    """Each order event once: its first delivered row (full extract, then batch date, then id)."""
+    full_first = F.when(F.col("batch_date").isNull(), 0).otherwise(1)
+    keyed = dedup_keep_first(orders.where(F.col("uniq_id").isNotNull()).withColumn("_full", full_first),
+                             "uniq_id", ["_full", "batch_date", "id"]).drop("_full")
+    return keyed.unionByName(orders.where(F.col("uniq_id").isNull()))
+
+
+def research_vs_orders(research: DataFrame, orders: DataFrame) -> DataFrame:
+    """Market-research sales per day and city beside the order log's own units and net revenue.
+
+    A full outer join on (day, city): days a city reported without orders and
+    orders no research covered both appear.  Gaps are research minus orders.
+    """
+    reported = latest_research(research).withColumnRenamed("research_date", "sale_date")
+    actual = (orders_once(orders).where(F.col("date_time").isNotNull() & F.col("city_id").isNotNull())
+              .groupBy(event_date("date_time").alias("sale_date"), "city_id")
+              .agg(F.sum("quantity").alias("order_units"),
+                   F.sum(signed_amount("payment_amount", "status")).alias("order_net_revenue")))
+    joined = reported.join(actual, ["sale_date", "city_id"], "full_outer")
+    return joined.select(
+        "sale_date", "city_id", "research_qty", "research_amt", "order_units", "order_net_revenue",
+        (F.col("research_qty") - F.col("order_units")).alias("units_gap"),
+        (F.col("research_amt") - F.col("order_net_revenue")).alias("amount_gap"),
+    )
+
+
+def run_research_vs_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return research_vs_orders(read_table(spark, tables_dir, "customer_research"), _orders(spark, tables_dir))
+
+
 # Expected results as DuckDB SQL over views named after the tables; the tests
 # compare each query with its statement.
 DAILY_REVENUE_BY_CITY_SQL = """
@@ -316,3 +367,33 @@ def fill_dates(sql: str, **dates: dt.date) -> str:
     for name, value in dates.items():
         sql = sql.replace("{" + name + "}", value.isoformat())
     return sql
+
+RESEARCH_VS_ORDERS_SQL = """
+WITH r AS (
+    SELECT * FROM customer_research WHERE research_date IS NOT NULL AND city_id IS NOT NULL
+), latest AS (
+    SELECT research_date, city_id, bool_or(batch_date IS NOT NULL) AS later, max(batch_date) AS last_day
+    FROM r GROUP BY 1, 2
+), reported AS (
+    SELECT research_date AS sale_date, city_id, sum(sales_qty) AS research_qty, sum(sales_amt) AS research_amt
+    FROM (SELECT DISTINCT r.research_date, r.city_id, r.sales_qty, r.sales_amt
+          FROM r JOIN latest l USING (research_date, city_id)
+          WHERE (NOT l.later AND r.batch_date IS NULL) OR (l.later AND r.batch_date = l.last_day)) d
+    GROUP BY 1, 2
+), once AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uniq_id ORDER BY batch_date NULLS FIRST, id) AS rn
+                   FROM user_order_log WHERE uniq_id IS NOT NULL) WHERE rn = 1
+    UNION ALL
+    SELECT *, 1 FROM user_order_log WHERE uniq_id IS NULL
+), actual AS (
+    SELECT CAST(date_time AS DATE) AS sale_date, city_id, sum(quantity) AS order_units,
+           sum(CASE WHEN status = 'refunded' THEN -payment_amount ELSE payment_amount END) AS order_net_revenue
+    FROM once WHERE date_time IS NOT NULL AND city_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(r.sale_date, a.sale_date) AS sale_date, coalesce(r.city_id, a.city_id) AS city_id,
+       CAST(r.research_qty AS BIGINT) AS research_qty, CAST(r.research_amt AS DECIMAL(24,2)) AS research_amt,
+       CAST(a.order_units AS BIGINT) AS order_units, CAST(a.order_net_revenue AS DECIMAL(24,2)) AS order_net_revenue,
+       CAST(r.research_qty - a.order_units AS BIGINT) AS units_gap,
+       CAST(r.research_amt - a.order_net_revenue AS DECIMAL(25,2)) AS amount_gap
+FROM reported r FULL OUTER JOIN actual a ON r.sale_date = a.sale_date AND r.city_id = a.city_id
+"""
