@@ -37,8 +37,6 @@ JOURNAL_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
 ])
 INITIAL_KEY = "initial"
-DAILY_STEPS = ("stage_user_order_log", "stage_user_activity_log", "stage_customer_research",
-               "d_city", "d_item", "d_customer", "f_sales", "f_customer_retention")
 
 
 class StopRequested(Exception):

@@ -67,3 +67,29 @@ def test_daily_sales_prunes_staged_partitions(spark, tmp_path):
 def test_keep_first_limits_rows_before_the_shuffle(spark):
     text = plan_text(PR.run_dedup_keep_first(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+COMBINED_BEFORE_SHUFFLE = {
+    "weekly": M.run_weekly_retention,
+    "daily_by_item": PR.run_daily_revenue_by_item,
+    "refund_rates": PR.run_item_refund_rates,
+    "distinct_items": PD.run_distinct_items,
+    "max_city": PD.run_customer_max_city,
+    "dedup": PR.run_dedup_keep_first,
+    "as_of": M.run_retention_as_of,
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMBINED_BEFORE_SHUFFLE))
+def test_hot_keys_are_combined_before_every_shuffle(spark, name):
+    """Each hash exchange sits on a partial aggregate or partial top-1, so one key holding a third of
+    the rows sends at most one row per map task across the network."""
+    plan = COMBINED_BEFORE_SHUFFLE[name](spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan()
+    lines = plan.toString().splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        below = lines[i + 1]
+        if "Sort [" in below:
+            below = lines[i + 2]
+        assert "HashAggregate" in below or "WindowGroupLimit" in below or "SortAggregate" in below, (name, below)
