@@ -15,6 +15,17 @@ def _has_rows(df: DataFrame) -> bool:
     return not df.isEmpty()
 
 
+def anti_join_keeping_nulls(left: DataFrame, keys: DataFrame, key: str, key_alias: str) -> DataFrame:
+    """``left`` rows whose ``key`` is not among ``keys[key_alias]``; NULL keys are kept.
+
+    NULL keys can never match, so those rows bypass the join: in a shuffled
+    join they would all hash to one task, however many there are.
+    """
+    present = left.where(F.col(key).isNotNull())
+    kept = present.join(keys, present[key] == keys[key_alias], "left_anti")
+    return kept.unionByName(left.where(F.col(key).isNull()))
+
+
 def unseen_keys(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is NOT IN the dimension's key values (SQL rules).
 
@@ -53,7 +64,7 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, key: str) -> DataFram
 def cascade_delete(child: DataFrame, deleted_parents: DataFrame, key: str) -> DataFrame:
     """Child rows left after removing those of deleted parents, as ON DELETE CASCADE would."""
     gone = deleted_parents.where(F.col(key).isNotNull()).select(F.col(key).alias("_gone_key"))
-    return child.join(gone, child[key] == gone["_gone_key"], "left_anti")
+    return anti_join_keeping_nulls(child, gone, key, "_gone_key")
 
 
 # Largest batch whose keys are broadcast to find which of them are already
@@ -75,7 +86,7 @@ def skip_known_rows(batch: DataFrame, staged: DataFrame, key: str = "uniq_id",
     if batch_rows is not None and batch_rows <= KEY_FILTER_BROADCAST_ROWS:
         wanted = F.broadcast(batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_known_key")).distinct())
         known = F.broadcast(known.join(wanted, "_known_key", "left_semi").distinct())
-    return batch.join(known, batch[key] == known["_known_key"], "left_anti")
+    return anti_join_keeping_nulls(batch, known, key, "_known_key")
 
 
 def conflicting_rows(batch: DataFrame, staged: DataFrame, key: str = "uniq_id") -> DataFrame:

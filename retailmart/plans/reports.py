@@ -161,9 +161,13 @@ def gate_batches(orders: DataFrame, spark: SparkSession, start: dt.date, end: dt
         F.min("batch_date").alias("first_batch"),
     )
     batches = orders.where(F.col("batch_date").between(F.lit(start), F.lit(end)))
-    marked = batches.join(first, "uniq_id", "left").select(
+    keyed_rows = batches.where(F.col("uniq_id").isNotNull())
+    marked = keyed_rows.join(first, "uniq_id", "left").select(
         "batch_date",
         (F.col("in_full_extract") | (F.col("first_batch") < F.col("batch_date"))).alias("conflict"),
+    ).unionByName(
+        # Rows without a key never conflict; they skip the join instead of crowding one task.
+        batches.where(F.col("uniq_id").isNull()).select("batch_date", F.lit(False).alias("conflict"))
     )
     per_day = marked.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("rows"),
