@@ -61,3 +61,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/retailmart-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def shuffle_partitions_for(input_bytes: int, target_partition_bytes: int = 256 << 20,
+                           minimum: int = 8, maximum: int = 100_000) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``.
+
+    Adaptive execution merges small shuffle partitions and splits skewed ones,
+    but never raises the initial count; so on large inputs it should start
+    from about one partition per ``target_partition_bytes`` of input.
+    """
+    wanted = -(-max(input_bytes, 0) // target_partition_bytes)
+    return int(min(max(wanted, minimum), maximum))
+
+
+def cluster_conf(input_bytes: int, checkpoint_dir: str) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of source tables.
+
+    ``checkpoint_dir`` must be shared storage every executor can reach; the
+    jobs cut lineage there and keep their warehouse tables below it.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.checkpoint.dir": checkpoint_dir,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+    }
