@@ -185,3 +185,11 @@ def test_delete_range_keeps_undated_and_outside_rows(spark, orders):
 def test_calendar_miss_gives_null_date_id(spark, orders):
     short = sales.d_calendar(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 1))
     assert {r.date_id for r in sales.f_sales(orders, short, DS).collect()} == {None}
+
+
+def test_shuffle_sizing_follows_input_size():
+    from retailmart.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(10 << 30) == 40
+    assert shuffle_partitions_for(100 << 40) == 100_000
