@@ -76,10 +76,9 @@ def run_source_arrival_check(spark: SparkSession, tables_dir: str, start: dt.dat
     listing = read_table(spark, tables_dir, "extract_files")
     checks = Q.source_arrival_check(listing, Q.expected_files(spark, INCREMENT_TABLES, start, end))
     wh = Warehouse(spark, warehouse or new_work_dir(spark, "arrival"))
-    stamped = checks.select("table_name", "dq_check_name", F.col("batch_date").alias("run_date"), "dq_check_result")
-    log = stamped.select("table_name", "dq_check_name", F.col("run_date").cast("timestamp_ntz").alias("datetime"),
-                         "dq_check_result")
-    wh.append(DQ_LOG, log)
+    # Each outcome is logged at midnight of the increment day it checks.
+    wh.append(DQ_LOG, checks.select("table_name", "dq_check_name",
+                                    F.col("batch_date").cast("timestamp_ntz").alias("datetime"), "dq_check_result"))
     return checks
 
 
