@@ -67,6 +67,23 @@ def cascade_delete(child: DataFrame, deleted_parents: DataFrame, key: str) -> Da
     return anti_join_keeping_nulls(child, gone, key, "_gone_key")
 
 
+# Largest key set broadcast to cut a large table down to the rows that can matter.
+CUT_BROADCAST_ROWS = 1_000_000
+
+
+def cut_to_keys(big: DataFrame, keys: DataFrame, columns: list[str], key_rows: int | None) -> DataFrame:
+    """Rows of ``big`` whose ``columns`` occur in ``keys``, when that cut is cheap; else ``big`` unchanged.
+
+    With ``key_rows`` known and within :data:`CUT_BROADCAST_ROWS`, the distinct
+    keys are broadcast and ``big`` is semi-joined to them map-side, so rows
+    that cannot matter never reach a shuffle.  The caller's later join or
+    aggregate gives the same result either way.
+    """
+    if key_rows is None or key_rows > CUT_BROADCAST_ROWS:
+        return big
+    return big.join(F.broadcast(keys.select(*columns).distinct()), columns, "left_semi")
+
+
 # Largest batch whose keys are broadcast to find which of them are already
 # staged; 36-character keys keep that broadcast within a few tens of MB.
 KEY_FILTER_BROADCAST_ROWS = 500_000

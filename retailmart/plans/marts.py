@@ -99,7 +99,12 @@ def run_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_retention_as_of(spark: SparkSession, tables_dir: str, start: dt.date = CATCH_UP_START,
                         end: dt.date = BUSINESS_DATE) -> DataFrame:
-    return R.retention_as_of(orders_of(spark, tables_dir), start, end)
+    """Retention per business date in ``[start, end]``, each computed as of its own date."""
+    from retailmart.functions.expressions import in_day
+
+    orders = orders_of(spark, tables_dir)
+    in_range = orders.where(in_day("date_time", start, end)).count()
+    return R.retention_as_of(orders, start, end, sold_pairs_rows=in_range)
 
 
 def run_sales_history(spark: SparkSession, tables_dir: str, calendar_start: dt.date = CALENDAR_START,

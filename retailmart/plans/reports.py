@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.expressions import event_date, is_refund, signed_amount
 from retailmart.operators.cleaning import dedup_keep_first, delete_date_range
-from retailmart.operators.keys import conflicting_rows, skip_known_rows
+from retailmart.operators.keys import conflicting_rows, cut_to_keys, skip_known_rows
 from retailmart.plans.marts import BUSINESS_DATE, CATCH_UP_START
 from retailmart.plans.staging import LOG_PARTITIONS
-from retailmart.session import new_work_dir
+from retailmart.session import checkpoint_root, new_work_dir
 from retailmart.sources.tables import read_table
 from retailmart.sources.warehouse import Warehouse
 
@@ -108,13 +108,18 @@ def run_increment_sizes(spark: SparkSession, tables_dir: str, start: dt.date = C
 def resent_rows(orders: DataFrame) -> DataFrame:
     """Order events delivered more than once: how often, in how many batches, and whether copies differ.
 
-    Repeated keys are found first with a partially aggregated count, so the
-    distinct aggregates only run over the repeated rows.
+    Repeated keys are found first with a partially aggregated count and kept
+    in the checkpoint folder; when they are few they are broadcast, so only
+    the repeated rows are shuffled for the distinct aggregates.
     """
     keyed = orders.where(F.col("uniq_id").isNotNull())
     repeated = keyed.groupBy("uniq_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    checkpoint_root(orders.sparkSession)
+    repeated = repeated.select("uniq_id").checkpoint(eager=True)
     content = [c for c in orders.columns if c not in ("id", "batch_date", "uniq_id")]
-    rows = keyed.join(repeated.select("uniq_id"), "uniq_id", "left_semi")
+    rows = cut_to_keys(keyed, repeated, ["uniq_id"], repeated.count())
+    if rows is keyed:
+        rows = keyed.join(repeated, "uniq_id", "left_semi")
     return rows.groupBy("uniq_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("distinct_ids"),
@@ -145,7 +150,7 @@ def run_skip_known_rows(spark: SparkSession, tables_dir: str, ds: dt.date = BUSI
     orders = _orders(spark, tables_dir)
     earlier = orders.where(F.col("batch_date").isNull() | (F.col("batch_date") < F.lit(ds)))
     batch = orders.where(F.col("batch_date") == F.lit(ds))
-    return skip_known_rows(batch, earlier, "uniq_id")
+    return skip_known_rows(batch, earlier, "uniq_id", batch_rows=batch.count())
 
 
 def gate_batches(orders: DataFrame, spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -156,11 +161,13 @@ def gate_batches(orders: DataFrame, spark: SparkSession, start: dt.date, end: dt
     decides every day, and days do not affect each other.
     """
     keyed = orders.where(F.col("uniq_id").isNotNull())
+    batches = orders.where(F.col("batch_date").between(F.lit(start), F.lit(end)))
+    batch_keys = batches.where(F.col("uniq_id").isNotNull()).select("uniq_id")
+    keyed = cut_to_keys(keyed, batch_keys, ["uniq_id"], batch_keys.count())
     first = keyed.groupBy("uniq_id").agg(
         F.max(F.col("batch_date").isNull()).alias("in_full_extract"),
         F.min("batch_date").alias("first_batch"),
     )
-    batches = orders.where(F.col("batch_date").between(F.lit(start), F.lit(end)))
     keyed_rows = batches.where(F.col("uniq_id").isNotNull())
     marked = keyed_rows.join(first, "uniq_id", "left").select(
         "batch_date",
