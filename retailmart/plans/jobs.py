@@ -117,7 +117,7 @@ def write_retention(wh: Warehouse, retention: DataFrame) -> int:
     return wh.overwrite("mart/f_customer_retention", staged)
 
 
-def dimension_sources(wh: Warehouse, ds: dt.date, refreshed_before: bool) -> DataFrame:
+def dimension_sources(staged: DataFrame, ds: dt.date, refreshed_before: bool) -> DataFrame:
     """Staged order rows that can hold members the dimensions lack.
 
     After a completed refresh the dimensions hold every non-NULL key staged so
@@ -126,7 +126,6 @@ def dimension_sources(wh: Warehouse, ds: dt.date, refreshed_before: bool) -> Dat
     The refresh then reads only that batch's partitions instead of the whole
     staged history.  The first refresh of a warehouse reads everything.
     """
-    staged = ST.read_staged(wh, "user_order_log")
     if refreshed_before:
         return staged.where(F.col("batch_date") == F.lit(ds))
     return staged
@@ -141,24 +140,26 @@ def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date,
         (f"stage_{source}", lambda s=source: ST.stage_increment(wh, spark, tables_dir, s, ds))
         for source in ("user_order_log", "user_activity_log", "customer_research")
     ], stop_after)
+    # Staging of the day is done: one read (and one file listing) of the staged
+    # order log serves every later step of the day.
+    staged = ST.read_staged(wh, "user_order_log")
     refreshed_before = any(step in ("d_city", "d_item", "d_customer") and run != key and run != INITIAL_KEY
                            for run, step in journal.done)
     _steps_together(journal, key, [
-        (dimension, lambda d=dimension: PD.add_members(wh, dimension_sources(wh, ds, refreshed_before), d,
+        (dimension, lambda d=dimension: PD.add_members(wh, dimension_sources(staged, ds, refreshed_before), d,
                                                        sql_not_in=False))
         for dimension in ("d_city", "d_item", "d_customer")
     ], stop_after)
 
     def sales() -> int:
         calendar = S.d_calendar(spark, calendar_start, calendar_end)
-        staged = ST.read_staged(wh, "user_order_log")
         day = staged.where(F.col("event_date") == F.lit(ds))
         return wh.overwrite("mart/f_sales", S.f_sales(day, calendar, ds))
 
     _step(journal, key, "f_sales", sales, stop_after)
 
     def retention() -> int:
-        orders = ST.read_staged(wh, "user_order_log")
+        orders = staged
         sales_rows = journal.done.get((key, "f_sales"))
         rows = write_retention(wh, R.f_customer_retention(orders, wh.read("mart/f_sales"), ds, sales_rows))
         if keep_history:
