@@ -1,13 +1,91 @@
-"""The operators applied to whole tables with production settings, one function of (spark, folder) each."""
+"""The operators applied to whole tables with production settings, one function of (spark, folder) each.
+
+Tokenizer files are looked up in the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailmart.llm import simhash
+from retailmart.llm import decontaminate, lines, packing, quality, rules, simhash, tokens, warc
+from retailmart.session import new_work_dir
 from retailmart.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """The text of one of the tokenizer files."""
+    return tokens.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHashes over three-word shingles are linked by two or fewer bits."""
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle=3, max_distance=2)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without later copies of line runs of 50 words or more."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.delete_repeated_runs(docs, min_words=50)
+
+
+def wanted_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of documents worth training on: of good quality and not toxic."""
+    labels = read_table(spark, tables_dir, "labels")
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("wanted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality from its text and its site, with the verdict; a source is a host, a language a path."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
+    return quality.score(docs, quality.fit_on_sample(docs, wanted_labels(spark, tables_dir)))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, counted through a fresh cache: each distinct text is encoded once."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.octet_length(text).cast("long").alias("n_bytes"))
+    counted = tokens.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), new_work_dir(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, in windows of ten words."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        "hit_spans")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written as WARC archives and read back: each page's payload and the page its revisit refers to."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    page = F.regexp_extract("record_id", r"(-?\d+)>$", 1).try_cast("long")
+    refers_to = F.regexp_extract("refers_to", r"(-?\d+)>$", 1).try_cast("long")
+    digest = F.regexp_replace("declared_digest", "^sha1:", "")
+    found = records.select(page.alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
+                           refers_to.alias("refers_to"))
+    full = (found.where("record_type = 'response'")
+            .groupBy(F.col("payload_digest").alias("_digest")).agg(F.max("payload_bytes").alias("_bytes")))
+    return (found.join(full, F.col("payload_digest") == F.col("_digest"), "left")
+            .select("page_id", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest",
+                    "record_type", "refers_to"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in packed sequences of at most 2,048 tokens."""
+    packed = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's rule measures and the verdict on it and its host."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return rules.apply_rules(docs).select("doc_id", *rules.MEASURES, "base_failed", "kept", "host_failure_rate")

@@ -183,8 +183,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Of rows that repeat this id one is kept.  Rows whose whole group has no id are all kept: nothing tells
     which of them a decision is about.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_distance)
+    groups = stored(near_duplicate_groups(docs, id_col, text_col, shingle, max_distance), "near-duplicates")
     first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    nameless = groups.where(F.col("component_id").isNull()).limit(1).count()
+    nameless = not groups.where(F.col("component_id").isNull()).isEmpty()
     kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
     return kept.unionByName(docs.where(F.col(id_col).isNull())) if nameless else kept
