@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm.storage import stored
-from retailmart.llm.tokens import tokenized
+from retailmart.llm.tokens import piece_tokenizer
 
 RANK_SALTS = 128
 SWEEPS = 40
+DOCS_AT_ONCE = 1000
 PIECES = "doc long, piece int, start long, length long, ids binary, ids_crc32 long"
 
 
@@ -108,7 +109,9 @@ def best_fit(histogram: dict[int, int], capacity: int) -> Counter:
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of piece lengths with the number of sequences of each; together they hold every piece once."""
     left = {length: n for length, n in histogram.items() if n > 0}
-    patterns = [p for p in length_patterns(list(left), capacity) if len(p) > 1 or p[0] == capacity]
+    # Patterns that leave more room than this only serve what is left over in the end.
+    least = capacity - capacity // 64
+    patterns = [p for p in length_patterns(list(left), capacity) if sum(p) >= least]
     planned: Counter = Counter()
     for pattern, repeats in zip(patterns, fit_repeats(patterns, left) if patterns else []):
         use = Counter(pattern)
@@ -136,19 +139,24 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
 def pieces(docs: DataFrame, definition: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """The token ids of every document with ``end_id`` last, cut only where they exceed ``capacity``."""
 
+    end = end_id.to_bytes(4, "little")
+
     def cut(batches):
+        tokenizer = piece_tokenizer(definition, "dropped")
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["doc"], batch["ids"]):
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((None if pd.isna(doc) else int(doc), piece, at // 4, len(part) // 4, part,
-                                 zlib.crc32(part)))
-            frame = pd.DataFrame(rows, columns=["doc", "piece", "start", "length", "ids", "ids_crc32"])
-            yield frame.astype({"doc": "Int64"})
-
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return tokenized(texts, definition, end_id).select("doc", "ids").mapInPandas(cut, PIECES)
+            for first in range(0, len(batch), DOCS_AT_ONCE):
+                part = batch.iloc[first:first + DOCS_AT_ONCE]
+                rows = []
+                for doc, text in zip(part["doc"], part["text"]):
+                    ids = tokenizer.encode(text or "") + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at:at + 4 * capacity]
+                        rows.append((None if pd.isna(doc) else int(doc), piece, at // 4, len(own) // 4, own,
+                                     zlib.crc32(own)))
+                frame = pd.DataFrame(rows, columns=["doc", "piece", "start", "length", "ids", "ids_crc32"])
+                yield frame.astype({"doc": "Int64"})
+
+    return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).mapInPandas(cut, PIECES)
 
 
 def pack(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id",

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -17,9 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 LONGEST_REMEMBERED = 48
 SPACE_BESIDE_SPACE = re.compile(r" \s|\s ")
+# Byte-level vocabularies print bytes as characters: visible Latin-1 as itself, the others from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+PRINTED_BYTE = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 CACHE_SCHEMA = "digest string, tokenizer string, n_tokens long"
 
 
@@ -34,7 +39,8 @@ class PieceTokenizer(dict):
       space touches other white space are encoded whole, as runs of white space form tokens of their own.
     * ``spaces="dropped"``: white space only separates words, and case is ignored (CLIP style).
 
-    A single full stop or comma after a letter is a token of its own in both, so words are remembered without.
+    Punctuation never shares a token with the letters before it in either, so words are remembered without.
+    Words of letters alone pass normalising and splitting unchanged and go straight to the model.
     The memory is bounded: it is emptied when it holds ``REMEMBERED_PIECES`` pieces, and long ones are not kept.
     """
 
@@ -45,17 +51,26 @@ class PieceTokenizer(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.attached = spaces == "attached"
-        self.marks = {mark: self._encode(mark) for mark in ".,"}
+        self._mark = lru_cache(maxsize=1000)(self._encode)
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _encode_word(self, word: str) -> bytes:
+        printed = word if word.isascii() else word.encode().decode("latin-1").translate(PRINTED_BYTE)
+        if self.attached:
+            printed = chr(PRINTED_BYTE[ord(" ")]) + printed
+        return array("I", [token.id for token in self.model.tokenize(printed)]).tobytes()
+
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in self.marks and piece[-2:-1].isalpha():
-            ids = self[piece[:-1]] + self.marks[piece[-1]]
-        elif not self.attached and "A" <= piece[:1] <= "Z":
-            ids = self[piece[0].lower() + piece[1:]]
+        word = piece.rstrip(MARKS)
+        if word != piece and word.isalpha():
+            ids = self[word] + self._mark(piece[len(word):])
+        elif piece.isalpha() and (self.attached or _lowers_alike(piece)):
+            lower = piece if self.attached else piece.lower()
+            ids = self[lower] if lower != piece else self._encode_word(piece)
         else:
             ids = self._encode(" " + piece if self.attached else piece)
         if len(piece) <= LONGEST_REMEMBERED:
@@ -74,6 +89,11 @@ class PieceTokenizer(dict):
         return self._encode(first) + b"".join(map(self.__getitem__, rest))
 
 
+def _lowers_alike(word: str) -> bool:
+    """Whether a word of letters is one in lower case too, whoever lowers it, and needs no composing."""
+    return "Σ" not in word and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)
+
+
 @lru_cache(maxsize=2)
 def piece_tokenizer(definition: str, spaces: str) -> PieceTokenizer:
     """One tokenizer for each worker process, with what it remembers from earlier tasks."""
@@ -130,17 +150,3 @@ def _known(spark: SparkSession, cache: str, version: str) -> DataFrame | None:
         return None
     rows = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     return rows.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-
-
-def tokenized(docs: DataFrame, definition: str, end_id: int | None = None, text_col: str = "text",
-              spaces: str = "dropped") -> DataFrame:
-    """``docs`` with the binary column ``ids``: packed little-endian 32-bit token ids, ``end_id`` last if given."""
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        tokenizer = piece_tokenizer(definition, spaces)
-        return pd.Series([tokenizer.encode(t or "") + end for t in texts], dtype=object)
-
-    return docs.withColumn("ids", encode(F.col(text_col)))
-
