@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.llm.storage import stored
+
 STRETCHES = "doc long, text_hash long, first int, stop int, name_a long, name_b long"
 
 
@@ -89,17 +91,19 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def find(batches):
         for batch in batches:
-            for doc, text_hash, text in zip(batch["doc"], batch["text_hash"], batch["text"]):
+            found = []
+            for row, text in enumerate(batch["text"]):
                 first, stop, name_a, name_b = stretches(text, min_words)
-                if len(first):
-                    yield pd.DataFrame({"doc": pd.array([None if pd.isna(doc) else int(doc)] * len(first), "Int64"),
-                                        "text_hash": text_hash, "first": first, "stop": stop,
-                                        "name_a": name_a, "name_b": name_b})
+                found.append((np.full(len(first), row), first, stop, name_a, name_b))
+            row, first, stop, name_a, name_b = (np.concatenate(parts) for parts in zip(*found))
+            yield pd.DataFrame({"doc": batch["doc"].astype("Int64").take(row).array,
+                                "text_hash": batch["text_hash"].take(row).array, "first": first, "stop": stop,
+                                "name_a": name_a, "name_b": name_b})
 
     keyed = docs.drop("n_deleted_lines").withColumn("_text_hash", F.xxhash64(text_col))
     texts = keyed.select(F.col(id_col).cast("long").alias("doc"), F.col("_text_hash").alias("text_hash"),
                          F.col(text_col).alias("text"))
-    found = texts.mapInPandas(find, STRETCHES)
+    found = stored(texts.mapInPandas(find, STRETCHES), "line-stretches")
     place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_hash", "first", "stop")
     intervals = (found.groupBy("name_a", "name_b").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                  .where("kept != last").select("name_a", "name_b", "kept"))
