@@ -1,25 +1 @@
-"""Column expressions shared by the operators."""
-
-from retailmart.functions.expressions import (
-    date_id_of,
-    day_bounds,
-    event_date,
-    in_day,
-    is_refund,
-    iso_week,
-    iso_week_year,
-    normalized_status,
-    signed_amount,
-)
-
-__all__ = [
-    "date_id_of",
-    "day_bounds",
-    "event_date",
-    "in_day",
-    "is_refund",
-    "iso_week",
-    "iso_week_year",
-    "normalized_status",
-    "signed_amount",
-]
+"""Column expressions."""

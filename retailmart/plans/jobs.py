@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from retailmart.plans import dimensions as PD
 from retailmart.plans import staging as ST
 from retailmart.plans.marts import BUSINESS_DATE, CALENDAR_END, CALENDAR_START, CATCH_UP_START
 from retailmart.session import new_work_dir
+from retailmart.sources.tables import read_table
 from retailmart.sources.warehouse import Warehouse
 
 JOURNAL = "control/journal"
@@ -97,9 +98,15 @@ def _steps_together(journal: Journal, run_key: str, steps: list[tuple[str, Calla
     pending = [(step, action) for step, action in steps if (run_key, step) not in journal.done]
     if len(pending) > 1:
         with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-            futures = {step: pool.submit(action) for step, action in pending}
-            for step, future in futures.items():
-                journal.record(run_key, step, future.result())
+            futures = {pool.submit(action): step for step, action in pending}
+            failed = None
+            for future in as_completed(futures):
+                if future.exception() is None:
+                    journal.record(run_key, futures[future], future.result())
+                else:
+                    failed = future.exception()
+        if failed is not None:
+            raise failed
     elif pending:
         step, action = pending[0]
         journal.record(run_key, step, action())
@@ -133,8 +140,13 @@ def dimension_sources(staged: DataFrame, ds: dt.date, refreshed_before: bool) ->
 
 def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date, journal: Journal,
               calendar_start: dt.date = CALENDAR_START, calendar_end: dt.date = CALENDAR_END,
-              keep_history: bool = False, stop_after: tuple[str, str] | None = None) -> None:
-    """One daily increment for ``ds``; finished steps are skipped."""
+              keep_history: bool = False, stop_after: tuple[str, str] | None = None,
+              build_marts: bool = True) -> None:
+    """One daily increment for ``ds``; finished steps are skipped.
+
+    Without ``build_marts`` only staging and dimensions are brought up to date, for days whose fact and
+    retention tables the next day would overwrite unread.
+    """
     key = ds.isoformat()
     _steps_together(journal, key, [
         (f"stage_{source}", lambda s=source: ST.stage_increment(wh, spark, tables_dir, s, ds))
@@ -151,6 +163,9 @@ def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date,
         for dimension in ("d_city", "d_item", "d_customer")
     ], stop_after)
 
+    if not build_marts:
+        return
+
     def sales() -> int:
         calendar = S.d_calendar(spark, calendar_start, calendar_end)
         day = staged.where(F.col("event_date") == F.lit(ds))
@@ -177,17 +192,19 @@ def backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, start: dt.date
 
     Safe to call again on the same warehouse: finished steps are skipped, so a
     stopped backfill resumes where it stopped and a finished one changes nothing.
+    The fact and retention tables are built for ``end`` alone unless history is kept.
     """
     journal = Journal(wh)
     initial = []
     if seed_dimensions:
         initial += [(f"seed_{d}", lambda d=d: wh.overwrite(PD.dimension_table(d), spark.read.parquet(
             f"{tables_dir.rstrip('/')}/{d}.parquet"))) for d in ("d_city", "d_item", "d_customer")]
-    initial += [(f"load_{s}", lambda s=s: ST.initial_load(spark, tables_dir, wh, (s,))[s])
+    initial += [(f"load_{s}", lambda s=s: ST.initial_load(spark, tables_dir, wh, (s,), replace=True)[s])
                 for s in ("user_order_log", "user_activity_log", "customer_research", "price_log")]
     _steps_together(journal, INITIAL_KEY, initial, stop_after)
     for ds in _days(start, end):
-        daily_run(spark, tables_dir, wh, ds, journal, keep_history=keep_history, stop_after=stop_after)
+        daily_run(spark, tables_dir, wh, ds, journal, keep_history=keep_history, stop_after=stop_after,
+                  build_marts=keep_history or ds == end)
     return journal
 
 
@@ -249,8 +266,8 @@ def _staged_through(spark: SparkSession, tables_dir: str, source: str, start: dt
                     warehouse: str | None) -> Warehouse:
     wh = Warehouse(spark, warehouse or new_work_dir(spark, f"stage-{source}"))
     journal = Journal(wh)
-    _step(journal, INITIAL_KEY, f"load_{source}", lambda: ST.initial_load(spark, tables_dir, wh, (source,))[source],
-          None)
+    _step(journal, INITIAL_KEY, f"load_{source}",
+          lambda: ST.initial_load(spark, tables_dir, wh, (source,), replace=True)[source], None)
     for day in _days(start, ds):
         _step(journal, day.isoformat(), f"stage_{source}",
               lambda d=day: ST.stage_increment(wh, spark, tables_dir, source, d), None)
@@ -276,3 +293,28 @@ def run_stage_research_increment(spark: SparkSession, tables_dir: str, ds: dt.da
     """Staged research after the full extract and every increment through ``ds``."""
     wh = _staged_through(spark, tables_dir, "customer_research", start, ds, warehouse)
     return ST.read_staged(wh, "customer_research")
+
+
+def rebuild_marts(spark: SparkSession, wh: Warehouse, ds: dt.date) -> None:
+    """Bring dimensions, the sales fact and the retention mart for ``ds`` in line with what is staged now."""
+    staged = ST.read_staged(wh, "user_order_log")
+    for dimension in ("d_city", "d_item", "d_customer"):
+        PD.add_members(wh, staged, dimension, sql_not_in=False)
+    calendar = S.d_calendar(spark, CALENDAR_START, CALENDAR_END)
+    rows = wh.overwrite("mart/f_sales", S.f_sales(staged.where(F.col("event_date") == F.lit(ds)), calendar, ds))
+    write_retention(wh, R.f_customer_retention(staged, wh.read("mart/f_sales"), ds, rows))
+
+
+def run_reload_corrected_days(spark: SparkSession, tables_dir: str, start: dt.date = CATCH_UP_START,
+                              end: dt.date = BUSINESS_DATE, warehouse: str | None = None) -> DataFrame:
+    """Staged order log after corrected order files replaced those of days loaded before."""
+    wh = Warehouse(spark, warehouse or new_work_dir(spark, "reload"))
+    backfill(spark, tables_dir, wh, start, end)
+    orders = read_table(spark, tables_dir, "user_order_log")
+    corrections = read_table(spark, tables_dir, "order_corrections").where(F.col("batch_date").between(start, end))
+    corrected = {r["batch_date"] for r in corrections.select("batch_date").distinct().collect()}
+    if corrected:
+        ST.reload_log_days(wh, "user_order_log", lambda day: ST.source_batch(
+            corrections if day in corrected else orders, day), min(corrected), end)
+        rebuild_marts(spark, wh, end)
+    return ST.read_staged(wh, "user_order_log").drop("event_date")

@@ -119,13 +119,17 @@ def run_sales_history(spark: SparkSession, tables_dir: str, calendar_start: dt.d
                           "payment_amount", "status")
 
 
-def run_retention_orphan_items(spark: SparkSession, tables_dir: str, ds: dt.date = BUSINESS_DATE) -> DataFrame:
-    """Retention rows of ``ds`` whose item has no parent in ``d_item``."""
+def run_retention_orphan_items(spark: SparkSession, tables_dir: str, ds: dt.date = BUSINESS_DATE,
+                               warehouse: str | None = None) -> DataFrame:
+    """Retention rows of ``ds`` whose item has no parent in ``d_item``; the mart is written only if there are none."""
     from retailmart.operators.keys import foreign_key_check
 
-    retention = retention_for_day(spark, tables_dir, ds)
-    d_item = read_table(spark, tables_dir, "d_item")
-    return foreign_key_check(retention, d_item, "item_id").select("item_id")
+    wh = _warehouse(spark, warehouse, "orphan-items")
+    retention = retention_for_day(spark, tables_dir, ds).checkpoint(eager=True)
+    orphans = foreign_key_check(retention, read_table(spark, tables_dir, "d_item"), "item_id").select("item_id")
+    if orphans.isEmpty():
+        wh.overwrite("mart/f_customer_retention", retention)
+    return orphans
 
 
 def run_cascade_item_delete(spark: SparkSession, tables_dir: str, ds: dt.date = BUSINESS_DATE,
@@ -148,8 +152,7 @@ def run_cascade_item_delete(spark: SparkSession, tables_dir: str, ds: dt.date =
 
 
 # Expected results as DuckDB SQL over views named after the tables; the tests
-# compare each query with its statement.  These follow the mart's formula as
-# written, fan-out join included.
+# compare each query with its statement.
 F_SALES_SQL = """
 SELECT CAST(CASE WHEN DATE '{ds}' BETWEEN DATE '{cal_start}' AND DATE '{cal_end}'
                  THEN year(DATE '{ds}') * 10000 + month(DATE '{ds}') * 100 + day(DATE '{ds}') END AS INTEGER) AS date_id,
@@ -161,18 +164,17 @@ WHERE CAST(date_time AS DATE) = DATE '{ds}'
 """
 
 _ROLLUP_SQL = """
-WITH f AS (
-    SELECT customer_id, item_id,
-           CASE WHEN status = 'refunded' THEN -payment_amount ELSE payment_amount END AS payment_amount
-    FROM user_order_log WHERE CAST(date_time AS DATE) = DATE '{ds}'
-)
-SELECT uol.customer_id, uol.item_id,
-       count(uol.uniq_id) AS order_count,
-       count(DISTINCT CASE WHEN uol.status = 'refunded' THEN uol.uniq_id END) AS refunded_amount,
-       sum(f.payment_amount) AS total_payment,
-       max(uol.date_time) AS order_date
-FROM user_order_log uol JOIN f USING (customer_id, item_id)
-GROUP BY uol.customer_id, uol.item_id
+SELECT customer_id, item_id, history.with_key * today.orders AS order_count, history.refunds AS refunded_amount,
+       history.orders * today.net AS total_payment, history.latest AS order_date
+FROM (SELECT customer_id, item_id, count(*) AS orders,
+             sum(payment_amount) FILTER (WHERE status IS DISTINCT FROM 'refunded') AS paid,
+             sum(payment_amount) FILTER (WHERE status = 'refunded') AS returned,
+             CASE WHEN count(payment_amount) > 0 THEN coalesce(paid, 0) - coalesce(returned, 0) END AS net
+      FROM user_order_log WHERE CAST(date_time AS DATE) = DATE '{ds}' GROUP BY customer_id, item_id) today
+JOIN (SELECT customer_id, item_id, count(*) AS orders, count(uniq_id) AS with_key, max(date_time) AS latest,
+             count(DISTINCT uniq_id) FILTER (WHERE status = 'refunded') AS refunds
+      FROM user_order_log GROUP BY customer_id, item_id) history
+USING (customer_id, item_id)
 """
 
 CUSTOMER_ITEM_ROLLUP_SQL = f"""
@@ -183,15 +185,14 @@ FROM ({_ROLLUP_SQL}) t
 """
 
 _SEGMENTS_SQL = f"""
-SELECT item_id,
-       count(DISTINCT CASE WHEN order_count = 1 THEN customer_id END) AS new_customers_count,
-       count(DISTINCT CASE WHEN order_count > 1 THEN customer_id END) AS returning_customers_count,
-       count(DISTINCT CASE WHEN refunded_amount > 0 THEN customer_id END) AS refunded_customer_count,
-       sum(DISTINCT CASE WHEN order_count = 1 THEN total_payment END) AS new_customers_revenue,
-       sum(DISTINCT CASE WHEN order_count > 1 THEN total_payment END) AS returning_customers_revenue,
-       sum(DISTINCT CASE WHEN refunded_amount > 0 THEN total_payment END) AS customers_refunded,
-       max(order_date) AS order_date
-FROM ({_ROLLUP_SQL}) t
+SELECT item_id, max(order_date) AS order_date,
+       count(*) FILTER (WHERE order_count = 1) AS new_customers_count,
+       sum(DISTINCT total_payment) FILTER (WHERE order_count = 1) AS new_customers_revenue,
+       count(*) FILTER (WHERE order_count > 1) AS returning_customers_count,
+       sum(DISTINCT total_payment) FILTER (WHERE order_count > 1) AS returning_customers_revenue,
+       count(*) FILTER (WHERE refunded_amount > 0) AS refunded_customer_count,
+       sum(DISTINCT total_payment) FILTER (WHERE refunded_amount > 0) AS customers_refunded
+FROM ({_ROLLUP_SQL}) pairs
 GROUP BY item_id
 """
 

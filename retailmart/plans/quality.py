@@ -33,24 +33,38 @@ def append_to_log(wh: Warehouse, checks: DataFrame, run_date: dt.date | None) ->
     return wh.append(DQ_LOG, Q.log_rows(checks, run_date))
 
 
-def run_customer_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _union([Q.null_check(read_table(spark, tables_dir, t), t) for t in LOGS])
+def _logged(spark: SparkSession, checks: DataFrame, run_date: dt.date, warehouse: str | None) -> DataFrame:
+    """The outcomes, computed once, after appending them to the check log."""
+    wh = Warehouse(spark, warehouse or new_work_dir(spark, "checks"))
+    outcomes = checks.checkpoint(eager=True)
+    append_to_log(wh, outcomes, run_date)
+    return outcomes
 
 
-def run_distinct_customer_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _union([Q.distinct_count_check(read_table(spark, tables_dir, t), t) for t in LOGS])
+def run_customer_null_checks(spark: SparkSession, tables_dir: str, run_date: dt.date = BUSINESS_DATE,
+                             warehouse: str | None = None) -> DataFrame:
+    """Rows without a customer in each log; the outcomes are appended to the check log."""
+    checks = _union([Q.null_check(read_table(spark, tables_dir, t), t) for t in LOGS])
+    return _logged(spark, checks, run_date, warehouse)
+
+
+def run_distinct_customer_checks(spark: SparkSession, tables_dir: str, run_date: dt.date = BUSINESS_DATE,
+                                 warehouse: str | None = None) -> DataFrame:
+    """Distinct customers in each log against the expected count; the outcomes are appended to the check log."""
+    checks = _union([Q.distinct_count_check(read_table(spark, tables_dir, t), t) for t in LOGS])
+    return _logged(spark, checks, run_date, warehouse)
 
 
 def run_approx_distinct_customer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([Q.approx_distinct_count(read_table(spark, tables_dir, t), t) for t in LOGS])
 
 
-def approx_item_buyers_daily(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per day and item."""
+def approx_item_buyers_daily(orders: DataFrame) -> DataFrame:
+    """Distinct buyers per day and item, counted exactly: a sketch can be far off for a group of few buyers."""
     rows = orders.where(F.col("date_time").isNotNull() & F.col("item_id").isNotNull()
                         & F.col("customer_id").isNotNull())
     return rows.groupBy(F.col("date_time").cast("date").alias("sale_date"), "item_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers"))
+        F.count_distinct("customer_id").cast("double").alias("approx_buyers"))
 
 
 def run_approx_item_buyers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ which makes the step repeatable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -91,15 +92,17 @@ def _staged_shape(rows: DataFrame, source: str, batch: dt.date | None) -> DataFr
     return out
 
 
-def stage_full_extract(wh: Warehouse, source: str, extract: DataFrame) -> int:
-    """Clean a full extract and append it to staging; returns rows appended.
+def stage_full_extract(wh: Warehouse, source: str, extract: DataFrame, replace: bool = False) -> int:
+    """Clean a full extract and append it to staging; returns rows written.
 
     Loading the same extract again appends it again, as a plain load would.
+    With ``replace`` it becomes the whole staged table, which is safe to repeat.
     """
     rows = _staged_shape(clean_extract(extract, source), source, None)
     _, is_log = STAGED[source]
     partition_by = LOG_PARTITIONS if is_log else (["batch_date"] if source != "price_log" else None)
-    return wh.append(staged_table(source), rows, partition_by=partition_by)
+    write = wh.overwrite if replace else wh.append
+    return write(staged_table(source), rows, partition_by=partition_by)
 
 
 def stage_log_batch(wh: Warehouse, source: str, batch_rows: DataFrame, ds: dt.date) -> int:
@@ -107,19 +110,22 @@ def stage_log_batch(wh: Warehouse, source: str, batch_rows: DataFrame, ds: dt.da
 
     Removes staged rows dated ``ds``, keeps the first row per ``uniq_id``
     within the batch, drops rows whose ``uniq_id`` is still staged and appends
-    the rest.  An empty batch still clears its day.  Running it again for the
-    same ``ds`` leaves the same rows.
+    the rest.  An empty batch still clears its day.  Running it again replaces
+    all that the batch staged before, also with corrected rows.  Later batches
+    are not looked at; if there are any, their late rows dated ``ds`` go too, so
+    stage those batches again afterwards (see :func:`reload_log_days`).
     """
     table = staged_table(source)
     staged = read_staged(wh, source)
     remaining = staged.where(
         (F.col("event_date").isNull() | (F.col("event_date") != F.lit(ds)))
-        & (F.col("batch_date").isNull() | (F.col("batch_date") != F.lit(ds)))
+        & (F.col("batch_date").isNull() | (F.col("batch_date") < F.lit(ds)))
     )
     cleaned = clean_extract(batch_rows, source)
     kept = _staged_shape(skip_known_rows(cleaned, remaining, "uniq_id", batch_rows=batch_rows.count()), source, ds)
     obs = Observation()
     kept = kept.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    _clear_batch(wh, table, staged, ds)
     same_day = kept.where(F.col("event_date") == F.lit(ds)).drop("event_date")
     other_days = kept.where(F.col("event_date").isNull() | (F.col("event_date") != F.lit(ds)))
     written = same_day.write.mode("overwrite").partitionBy("batch_date")
@@ -128,6 +134,28 @@ def stage_log_batch(wh: Warehouse, source: str, batch_rows: DataFrame, ds: dt.da
     return int(obs.get.get("rows", 0) or 0)
 
 
+def _clear_batch(wh: Warehouse, table: str, staged: DataFrame, ds: dt.date) -> None:
+    """Empty the partitions that batch ``ds`` wrote before; a batch touches few days besides its own."""
+    written = staged.where((F.col("batch_date") == F.lit(ds)) & ~F.col("event_date").eqNullSafe(F.lit(ds)))
+    for row in written.select("event_date").distinct().collect():
+        day = row["event_date"].isoformat() if row["event_date"] else "__HIVE_DEFAULT_PARTITION__"
+        empty = wh.spark.createDataFrame([], staged.drop(*LOG_PARTITIONS).schema)
+        empty.write.mode("overwrite").parquet(f"{wh.path(table)}/event_date={day}/batch_date={ds.isoformat()}")
+
+
+def reload_log_days(wh: Warehouse, source: str, batch_of: Callable[[dt.date], DataFrame], first: dt.date,
+                    last: dt.date) -> None:
+    """Stage the batches from ``first`` to ``last``, the latest staged, again in order.
+
+    Staging then equals a first run in which the batches were what ``batch_of`` gives now, so a corrected day
+    takes effect and late rows of later batches stay.  Every batch is looked up before anything is cleared.
+    """
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    batches = {day: batch_of(day) for day in days}
+    for day in days:
+        stage_log_batch(wh, source, batches[day], day)
+
+
 def stage_research_batch(wh: Warehouse, batch_rows: DataFrame, ds: dt.date) -> int:
     """Replace the rows batch ``ds`` added to staged research; nothing is deduplicated."""
     rows = _staged_shape(batch_rows, "customer_research", ds).drop("batch_date")
@@ -151,9 +179,9 @@ def stage_increment(wh: Warehouse, spark: SparkSession, tables_dir: str, source:
 
 def initial_load(spark: SparkSession, tables_dir: str, wh: Warehouse,
                  sources: tuple[str, ...] = ("user_order_log", "user_activity_log", "customer_research",
-                                             "price_log")) -> dict[str, int]:
-    """Clean and stage the full extracts; returns rows appended per table."""
+                                             "price_log"), replace: bool = False) -> dict[str, int]:
+    """Clean and stage the full extracts; returns rows written per table."""
     counts = {}
     for source in sources:
-        counts[source] = stage_full_extract(wh, source, full_extract(read_table(spark, tables_dir, source)))
+        counts[source] = stage_full_extract(wh, source, full_extract(read_table(spark, tables_dir, source)), replace)
     return counts

@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to storage that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="retailmart-checkpoint-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -1,17 +1,18 @@
 """Structured Streaming over delivered extract files.
 
 Deliveries land as files in a folder, the full extract first and then one
-increment per business date.  Each stream reads that folder with the file
-source (``maxFilesPerTrigger`` deliveries per micro-batch) and keeps its
-progress in a checkpoint, so a stopped stream restarts where it left off.
-
-Keyed outputs are written by ``foreachBatch`` into a partition named after the
-micro-batch id.  A micro-batch replayed after a failure overwrites its own
-partition, and keys already written are read only from earlier partitions,
-so replays neither drop nor double rows.  Within a micro-batch rows are
-ranked in delivery order (full extract, then batch date, then source id),
-which makes the result independent of how deliveries are grouped into
-micro-batches.
+increment per business date.  Each stream reads that folder
+with the file source and keeps its progress in a checkpoint, so a stopped
+stream restarts where it left off.
+
+Deliveries may come in any number of files, and Spark decides which files
+share a micro-batch.  So a micro-batch only writes its own candidates: for each
+key the first rows it holds in delivery order (full extract, then batch date,
+then source id).  Which candidate is first of all is decided when the result
+is read.  The result therefore does not depend on how files are grouped or in
+which order they arrive, and no micro-batch reads earlier output again.
+``foreachBatch`` writes into a partition named after the micro-batch id, so a
+micro-batch replayed after a failure overwrites its own partition.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql import types as T
 
 from retailmart.functions.expressions import event_date, is_refund, signed_amount
 from retailmart.operators.cleaning import dedup_keep_first
-from retailmart.operators.keys import skip_known_rows
 from retailmart.schemas import ORDER_COLUMNS, spark_type, struct_of
 from retailmart.sources.warehouse import Warehouse
 
@@ -40,10 +40,12 @@ LISTING_SCHEMA = struct_of([
 ])
 
 
-def delivery_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream of rows from Parquet delivery files under ``landing``, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(landing))
+def delivery_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of rows from Parquet delivery files under ``landing``; all new files at once unless limited."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -57,79 +59,62 @@ def _delivery_rank(df: DataFrame) -> DataFrame:
     return df.withColumn("_full", F.when(F.col("batch_date").isNull(), 0).otherwise(1))
 
 
-def _earlier(wh: Warehouse, table: str, schema: T.StructType, epoch_id: int) -> DataFrame:
-    return wh.read(table, schema).where(F.col(EPOCH) < F.lit(epoch_id))
-
-
 def _write_epoch(wh: Warehouse, table: str, rows: DataFrame, epoch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{wh.path(table)}/{EPOCH}={epoch_id}")
 
 
 STAGED_ORDERS = "stream/user_order_log"
-STAGED_ORDERS_SCHEMA = struct_of(ORDER_COLUMNS + [("batch_date", "date"), (EPOCH, "bigint")])
-DAY_SALES = "stream/daily_sales_deltas"
-DAY_SALES_SCHEMA = struct_of([("sale_date", "date"), ("orders", "bigint"), ("refunds", "bigint"),
-                              ("net_revenue", "decimal(24,2)"), (EPOCH, "bigint")])
+STAGED_ORDERS_SCHEMA = struct_of([("id", "bigint")] + ORDER_COLUMNS + [("batch_date", "date"), (EPOCH, "bigint")])
 
 
-def first_deliveries(batch: DataFrame, earlier_keys: DataFrame, batch_rows: int | None = None) -> DataFrame:
-    """Rows of a micro-batch whose ``uniq_id`` is new: its first row in delivery order.
-
-    Rows with a NULL ``uniq_id`` all pass.  ``batch_rows``, when known, lets a
-    small micro-batch look its keys up without shuffling the earlier keys.
-    """
-    ranked = _delivery_rank(batch)
-    keyed = ranked.where(F.col("uniq_id").isNotNull())
-    first = dedup_keep_first(keyed, "uniq_id", ["_full", "batch_date", "id"])
-    new = skip_known_rows(first, earlier_keys.select("uniq_id"), "uniq_id", batch_rows=batch_rows)
-    return new.unionByName(ranked.where(F.col("uniq_id").isNull())).drop("_full")
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """The first row of each ``uniq_id`` in delivery order, and every row without one."""
+    ranked = _delivery_rank(rows)
+    first = dedup_keep_first(ranked.where(F.col("uniq_id").isNotNull()), "uniq_id", ["_full", "batch_date", "id"])
+    return first.unionByName(ranked.where(F.col("uniq_id").isNull())).drop("_full")
 
 
 def stage_order_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
-                       files_per_batch: int = 1) -> None:
-    """Stage the order deliveries once per ``uniq_id`` and keep per-day sales totals up to date.
-
-    Each micro-batch appends its new rows (without ``id``) to the staged
-    stream table and the signed sales of those rows per event day to a table
-    of day deltas; late rows count toward their own event day.
-    """
+                       files_per_batch: int | None = None) -> None:
+    """Stage the order deliveries, for :func:`staged_order_stream` and :func:`daily_sales_totals` to read."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        earlier = _earlier(wh, STAGED_ORDERS, STAGED_ORDERS_SCHEMA, epoch_id)
-        kept = first_deliveries(batch, earlier.where(F.col("uniq_id").isNotNull()), batch.count()).drop("id")
-        kept = kept.checkpoint(eager=True)
-        _write_epoch(wh, STAGED_ORDERS, kept, epoch_id)
-        deltas = kept.where(F.col("date_time").isNotNull()).groupBy(event_date("date_time").alias("sale_date")).agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_if(is_refund("status")).alias("refunds"),
-            F.sum(signed_amount("payment_amount", "status")).cast("decimal(24,2)").alias("net_revenue"),
-        )
-        _write_epoch(wh, DAY_SALES, deltas, epoch_id)
+        _write_epoch(wh, STAGED_ORDERS, first_deliveries(batch), epoch_id)
 
     run_to_end(delivery_stream(spark, landing, ORDER_DELIVERY_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def staged_order_stream(wh: Warehouse) -> DataFrame:
-    """The rows staged by :func:`stage_order_stream` so far."""
-    return wh.read(STAGED_ORDERS, STAGED_ORDERS_SCHEMA).drop(EPOCH)
+    """Each order event delivered so far once, as its first delivery had it."""
+    return first_deliveries(wh.read(STAGED_ORDERS, STAGED_ORDERS_SCHEMA)).drop("id", EPOCH)
 
 
 def daily_sales_totals(wh: Warehouse) -> DataFrame:
-    """Running signed sales per event day over everything staged so far."""
-    return wh.read(DAY_SALES, DAY_SALES_SCHEMA).groupBy("sale_date").agg(
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("refunds").cast("bigint").alias("refunds"),
-        F.sum("net_revenue").cast("decimal(24,2)").alias("net_revenue"),
+    """Signed sales per event day over everything staged so far; late rows count toward their own day."""
+    dated = staged_order_stream(wh).where(F.col("date_time").isNotNull())
+    return dated.groupBy(event_date("date_time").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(is_refund("status")).alias("refunds"),
+        F.sum(signed_amount("payment_amount", "status")).cast("decimal(24,2)").alias("net_revenue"),
     )
 
 
 ITEM_MEMBERS = "stream/d_item"
-ITEM_MEMBERS_SCHEMA = struct_of([("item_id", "int"), ("item_name", "string"), ("first_batch", "date"),
+ITEM_MEMBERS_SCHEMA = struct_of([("item_id", "int"), ("item_name", "string"), ("batch_date", "date"),
                                  (EPOCH, "bigint")])
 
 
+def first_members(rows: DataFrame) -> DataFrame:
+    """Distinct (id, name) pairs of each item in the first delivery that holds the item."""
+    pairs = _delivery_rank(rows.where(F.col("item_id").isNotNull()).select("item_id", "item_name", "batch_date").distinct())
+    ranked = pairs.withColumn("_order", F.struct("_full", "batch_date"))
+    firsts = ranked.groupBy("item_id").agg(F.min("_order").alias("_first"))
+    in_first = ranked.join(firsts, "item_id").where(F.col("_order").eqNullSafe(F.col("_first")))
+    return in_first.select("item_id", "item_name", "batch_date")
+
+
 def grow_item_members(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Grow an item dimension from the order deliveries.
 
     An item's members are its distinct (id, name) pairs in the first delivery
@@ -137,27 +122,20 @@ def grow_item_members(spark: SparkSession, landing: str, wh: Warehouse, checkpoi
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = _delivery_rank(batch.where(F.col("item_id").isNotNull()))
-        ranked = rows.withColumn("_order", F.struct("_full", "batch_date"))
-        firsts = ranked.groupBy("item_id").agg(F.min("_order").alias("_first"))
-        in_first = ranked.join(firsts, "item_id").where(F.col("_order").eqNullSafe(F.col("_first")))
-        members = in_first.select("item_id", "item_name", F.col("batch_date").alias("first_batch")).distinct()
-        known = _earlier(wh, ITEM_MEMBERS, ITEM_MEMBERS_SCHEMA, epoch_id).select(F.col("item_id").alias("_known"))
-        new = members.join(known, members["item_id"] == known["_known"], "left_anti")
-        _write_epoch(wh, ITEM_MEMBERS, new, epoch_id)
+        _write_epoch(wh, ITEM_MEMBERS, first_members(batch), epoch_id)
 
     run_to_end(delivery_stream(spark, landing, ORDER_DELIVERY_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def item_members(wh: Warehouse) -> DataFrame:
-    return wh.read(ITEM_MEMBERS, ITEM_MEMBERS_SCHEMA).drop(EPOCH)
+    return first_members(wh.read(ITEM_MEMBERS, ITEM_MEMBERS_SCHEMA)).withColumnRenamed("batch_date", "first_batch")
 
 
 NULL_COUNTS = "stream/customer_null_counts"
 
 
 def count_customer_nulls(spark: SparkSession, landings: dict[str, str], wh: Warehouse, checkpoint: str,
-                         files_per_batch: int = 1) -> None:
+                         files_per_batch: int | None = None) -> None:
     """Rows and rows without a customer per (log, delivered batch), as a streaming aggregate.
 
     The running counts live in the stream's state store; every micro-batch
@@ -194,7 +172,7 @@ LANDED_SCHEMA = struct_of([("path", "string"), ("file_name", "string"), ("batch_
 
 
 def land_new_files(spark: SparkSession, listing_landing: str, wh: Warehouse, checkpoint: str,
-                   files_per_batch: int = 1) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Land each listed file path once, from a stream of file listings.
 
     A path's first listing row (by ``modified_at``, then path) lands; later
@@ -203,20 +181,21 @@ def land_new_files(spark: SparkSession, listing_landing: str, wh: Warehouse, che
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        first = dedup_keep_first(batch, "path", ["modified_at", "length", "file_name"])
-        landed = _earlier(wh, LANDED, LANDED_SCHEMA, epoch_id).select(F.col("path").alias("_landed"))
-        new = first.where(F.col("path").isNotNull()).join(landed, F.col("path") == F.col("_landed"), "left_anti")
-        _write_epoch(wh, LANDED, new, epoch_id)
+        _write_epoch(wh, LANDED, _first_listings(batch), epoch_id)
 
     run_to_end(delivery_stream(spark, listing_landing, LISTING_SCHEMA, files_per_batch), handle, checkpoint)
 
 
+def _first_listings(rows: DataFrame) -> DataFrame:
+    return dedup_keep_first(rows.where(F.col("path").isNotNull()), "path", ["modified_at", "length", "file_name"])
+
+
 def landed_files(wh: Warehouse) -> DataFrame:
-    return wh.read(LANDED, LANDED_SCHEMA).drop(EPOCH)
+    return _first_listings(wh.read(LANDED, LANDED_SCHEMA)).drop(EPOCH)
 
 
 def land_csv_files(spark: SparkSession, source: str, dest: str, columns: list[tuple[str, str]],
-                   checkpoint: str, files_per_batch: int = 100) -> None:
+                   checkpoint: str) -> None:
     """Land headed CSV extracts from ``source`` into Parquet at ``dest``, each file once.
 
     The file source remembers every path it has processed in ``checkpoint``,
@@ -228,11 +207,9 @@ def land_csv_files(spark: SparkSession, source: str, dest: str, columns: list[tu
 
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in columns])
     stream = (spark.readStream.options(**CSV_OPTIONS).option("enforceSchema", "false")
-              .option("nullValue", READ_NULL_MARKER).option("maxFilesPerTrigger", files_per_batch)
+              .option("nullValue", READ_NULL_MARKER)
               .schema(text_schema).csv(source))
-    typed = stream.select(*[F.col(n).cast(spark_type(t)).alias(n) if t != "timestamp_ntz" else
-                            F.to_timestamp_ntz(F.col(n), F.lit(CSV_OPTIONS["timestampNTZFormat"])).alias(n)
-                            for n, t in columns],
+    typed = stream.select(*[F.col(n).cast(spark_type(t)).alias(n) for n, t in columns],
                           F.col("_metadata.file_path").alias("source_file"))
     query = (typed.writeStream.format("parquet").option("path", dest).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
+
 from retailmart.sources.warehouse import Warehouse
 from retailmart.streaming import deliveries as DL
 
@@ -29,23 +31,20 @@ DELIVERIES = [
 ]
 
 
-def _deliver(spark, landing, index):
-    target = os.path.join(landing, f"d{index}")
-    spark.createDataFrame(DELIVERIES[index], ORDER_DDL).coalesce(1).write.parquet(target)
-    for name in os.listdir(target):
-        stamp = 1_800_000_000 + index * 60
-        os.utime(os.path.join(target, name), (stamp, stamp))
+def _deliver(spark, landing, rows, name):
+    """Write made-up rows as a delivery of one file per row."""
+    spark.createDataFrame(rows, ORDER_DDL).repartition(max(len(rows), 1), "id").write.parquet(os.path.join(landing, name))
 
 
-def test_staging_daily_sales_and_members_across_a_restart(spark, tmp_path):
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4, 5, 6], [6, 5, 4, 3, 2, 1, 0], [3, 1, 5, 0, 6, 2, 4]])
+@pytest.mark.parametrize("files_per_batch", [None, 2])
+def test_results_do_not_depend_on_files_or_their_order(spark, tmp_path, order, files_per_batch):
     landing, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh"))
-    _deliver(spark, landing, 0)
-    DL.stage_order_stream(spark, landing, wh, str(tmp_path / "ckpt-staging"))
-    DL.grow_item_members(spark, landing, wh, str(tmp_path / "ckpt-items"))
-    _deliver(spark, landing, 1)
-    _deliver(spark, landing, 2)
-    DL.stage_order_stream(spark, landing, wh, str(tmp_path / "ckpt-staging"))
-    DL.grow_item_members(spark, landing, wh, str(tmp_path / "ckpt-items"))
+    rows = [r for d in DELIVERIES for r in d]
+    for name, part in (("first", order[:3]), ("rest", order[3:])):  # the streams stop and restart in between
+        _deliver(spark, landing, [rows[i] for i in part], name)
+        DL.stage_order_stream(spark, landing, wh, str(tmp_path / "ckpt-staging"), files_per_batch)
+        DL.grow_item_members(spark, landing, wh, str(tmp_path / "ckpt-items"), files_per_batch)
 
     staged = sorted((r.uniq_id or "", str(r.payment_amount)) for r in DL.staged_order_stream(wh).collect())
     assert staged == [("", "1.00"), ("", "4.00"), ("a", "5.00"), ("b", "3.00"), ("c", "2.00")]
@@ -63,8 +62,8 @@ def test_staging_daily_sales_and_members_across_a_restart(spark, tmp_path):
 
 def test_null_counts_per_delivered_batch(spark, tmp_path):
     landing, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh"))
-    for i in range(3):
-        _deliver(spark, landing, i)
+    for i, rows in enumerate(DELIVERIES):
+        _deliver(spark, landing, rows, f"d{i}")
     DL.count_customer_nulls(spark, {"user_order_log": landing}, wh, str(tmp_path / "ckpt"))
     got = {r.batch_date: (r.rows, r.null_customers) for r in DL.customer_null_counts(wh).collect()}
     assert got == {None: (3, 0), dt.date(2026, 12, 18): (2, 0), dt.date(2026, 12, 19): (2, 0)}
