@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 LONGEST_REMEMBERED = 48
 SPACE_BESIDE_SPACE = re.compile(r" \s|\s ")
 # Byte-level vocabularies print bytes as characters: visible Latin-1 as itself, the others from 256 on.
