@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.llm import decontaminate, lines, packing, quality, rules, simhash, tokens, warc
+from retailmart.llm import decontaminate, lines, packing, quality, rules, simhash, substrings, tokens, warc
 from retailmart.session import new_work_dir
 from retailmart.sources.tables import read_table
 
@@ -25,6 +25,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle=3, max_distance=2)
 
 
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without later copies of passages, wherever in a text they begin."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substrings.delete_repeated_passages(docs)
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without later copies of line runs of 50 words or more."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
