@@ -23,7 +23,8 @@ HASHED_BYTES = 16
 BYTES_AT_ONCE = 1 << 20
 WHITE = b"\t\n\x0b\x0c\r"
 TO_SPACES = bytes.maketrans(WHITE, b" " * len(WHITE))
-CHUNKS = "doc long, text_hash long, chunk int, words int, first long, stop long, name_a long, name_b long"
+# Every chunk of the corpus is shuffled twice, so rows are small: 96 bits of digest tell 10^13 chunks apart.
+CHUNKS = "doc long, text_hash int, words int, first int, stop int, name_a long, name_b int"
 
 
 @lru_cache(maxsize=1)
@@ -77,14 +78,12 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 def long_runs(copied, min_words: int) -> list[dict[str, int]]:
     """Byte ranges of consecutive copied chunks that hold ``min_words`` words or more together."""
     runs: list[list[int]] = []
-    after = None
-    for c in sorted(copied, key=lambda c: c["chunk"]):
-        if c["chunk"] == after:
+    for c in sorted(copied, key=lambda c: c["first"]):
+        if runs and runs[-1][1] == c["first"]:
             runs[-1][1] = c["stop"]
             runs[-1][2] += c["words"]
         else:
             runs.append([c["first"], c["stop"], c["words"]])
-        after = c["chunk"] + 1
     return [{"first": first, "stop": stop, "words": n} for first, stop, n in runs if n >= min_words]
 
 
@@ -119,11 +118,10 @@ def delete_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             row = np.repeat(np.arange(len(found)), sizes)
             words, first, stop, names = (np.concatenate(parts) for parts in zip(*found))
             yield pd.DataFrame({"doc": batch["doc"].astype("Int64").take(row).array,
-                                "text_hash": batch["text_hash"].take(row).array,
-                                "chunk": np.concatenate([np.arange(n) for n in sizes]), "words": words,
-                                "first": first, "stop": stop, "name_a": names[:, 0], "name_b": names[:, 1]})
+                                "text_hash": batch["text_hash"].take(row).array, "words": words, "first": first,
+                                "stop": stop, "name_a": names[:, 0], "name_b": names[:, 1].astype(np.int32)})
 
-    @F.pandas_udf("array<struct<first:long,stop:long,words:long>>")
+    @F.pandas_udf("array<struct<first:int,stop:int,words:int>>")
     def runs(copied: pd.Series) -> pd.Series:
         return pd.Series([long_runs(c, min_words) for c in copied], dtype=object)
 
@@ -131,16 +129,16 @@ def delete_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def without(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else _without(t, r) for t, r in zip(texts, ranges)], dtype=object)
 
-    keyed = docs.drop("n_deleted_words").withColumn("_text_hash", F.xxhash64(text_col))
+    keyed = docs.drop("n_deleted_words").withColumn("_text_hash", F.hash(text_col))
     texts = keyed.select(F.col(id_col).cast("long").alias("doc"), F.col("_text_hash").alias("text_hash"),
                          F.col(text_col).alias("text"))
     found = stored(texts.mapInPandas(cut, CHUNKS), "chunks")
-    place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_hash", "chunk")
+    place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "text_hash", "first")
     repeated = (found.groupBy("name_a", "name_b").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                 .where("kept != last").select("name_a", "name_b", "kept"))
     copies = (found.join(repeated, ["name_a", "name_b"]).where(place != F.col("kept"))
               .groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"))
-              .agg(F.collect_set(F.struct("chunk", "words", "first", "stop")).alias("copied"))
+              .agg(F.collect_set(F.struct("words", "first", "stop")).alias("copied"))
               .select("_doc", "_hash", runs("copied").alias("_runs")).where(F.size("_runs") > 0))
     joined = keyed.join(copies, F.col(id_col).cast("long").eqNullSafe(F.col("_doc"))
                         & (F.col("_text_hash") == F.col("_hash")), "left")
