@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from retailmart.llm.storage import stored
 
 SHAPES = 6
+BEGINNINGS = range(3, 8)
+REMEMBERED_WORDS = 300_000
 
 
 @dataclass(frozen=True)
 class DocumentModel:
-    """Weights of a fitted classifier; at most ``max_features`` words, so it is small enough to send to tasks."""
+    """Weights of a fitted classifier; at most ``max_features`` words and beginnings, so it is small enough to send to tasks."""
 
     words: dict[str, int]
     weights: np.ndarray
@@ -31,21 +33,35 @@ class DocumentModel:
     scale: np.ndarray
     bias: float
     base_log_odds: float
+    remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
+
+    def known(self, words: set[str]) -> list[int]:
+        """Numbers of the features that some of a text's words have."""
+        found: set[int] = set()
+        for word in words:
+            own = self.remembered.get(word)
+            if own is None:
+                own = tuple(self.words[f] for f in _word_features(word) if f in self.words)
+                if len(self.remembered) >= REMEMBERED_WORDS:
+                    self.remembered.clear()
+                self.remembered[word] = own
+            found.update(own)
+        return sorted(found)
 
     def log_odds(self, text: str | None) -> float:
         """Log odds that a text is wanted."""
-        found, shape = _features(text)
-        at = [self.words[w] for w in found if w in self.words]
+        words, shape = _words_and_shape(text)
         shaped = (shape - self.center) / self.scale
-        return float(self.weights[at].sum() + shaped @ self.weights[len(self.words):] + self.bias)
+        return float(self.weights[self.known(words)].sum() + shaped @ self.weights[len(self.words):] + self.bias)
 
 
-def _features(text: str | None) -> tuple[set[str], np.ndarray]:
-    """The distinct words and word beginnings, and the shape of a text.
+def _word_features(word: str) -> list[str]:
+    """A word and its beginnings, which stand for inflected and compound words too rare to know one by one."""
+    return [word, *(word[:n] + "*" for n in BEGINNINGS if n <= len(word))]
 
-    Words are in lower case without outer punctuation.  Their first four characters
-    stand for words that a sample of labelled texts holds too rarely to know one by one.
-    """
+
+def _words_and_shape(text: str | None) -> tuple[set[str], np.ndarray]:
+    """The distinct words, in lower case without outer punctuation, and the shape of a text."""
     raw = (text or "").encode("utf-8", "surrogatepass")
     split = raw.split()
     n, size = max(len(split), 1), max(len(raw), 1)
@@ -54,21 +70,33 @@ def _features(text: str | None) -> tuple[set[str], np.ndarray]:
     pairs = len(set(zip(split, split[1:])))
     shape = np.array([(size - letters) / size, (size - plain) / size, len(set(split)) / n, (pairs + 1) / n,
                       min(math.log1p(n), 8.0), min(size / n, 40.0)])
-    words = {w.strip(".,;:!?\"'()") for w in set((text or "").lower().split())}
-    return words | {w[:4] + "*" for w in words}, shape
+    return {w.strip(".,;:!?\"'()") for w in set((text or "").lower().split())}, shape
+
+
+def _telling_features(words: list[set[str]], wanted: list[int], max_features: int, min_documents: int) -> dict[str, int]:
+    """The features whose presence goes most with one of the classes (chi-squared), numbered."""
+    seen, good = Counter(), Counter()
+    for own, label in zip(words, wanted):
+        features = {f for w in own for f in _word_features(w)}
+        seen.update(features)
+        if label:
+            good.update(features)
+    total, all_good = len(wanted), sum(wanted)
+    strength = {f: (good[f] * total - n * all_good) ** 2 / (n * (total - n + 1))
+                for f, n in seen.items() if n >= min_documents}
+    return {f: i for i, f in enumerate(sorted(strength, key=lambda f: (-strength[f], f))[:max_features])}
 
 
-def fit(texts: list[str | None], wanted: list[int], max_features: int = 20_000, min_documents: int = 4,
+def fit(texts: list[str | None], wanted: list[int], max_features: int = 3000, min_documents: int = 4,
         rounds: int = 150, penalty: float = 1e-4) -> DocumentModel:
     """Fit a logistic model by full-batch gradient steps; classes weigh as they come."""
-    features = [_features(t) for t in texts]
-    seen = Counter(w for found, _ in features for w in found)
-    words = {w: i for i, (w, n) in enumerate(seen.most_common(max_features)) if n >= min_documents}
-    shapes = np.array([s for _, s in features])
+    found = [_words_and_shape(t) for t in texts]
+    words = _telling_features([own for own, _ in found], wanted, max_features, min_documents)
+    shapes = np.array([shape for _, shape in found])
     center, scale = shapes.mean(axis=0), shapes.std(axis=0) + 1e-3
     shapes = (shapes - center) / scale
-    known = [[words[w] for w in found if w in words] for found, _ in features]
-    del features
+    unfitted = DocumentModel(words, np.zeros(0), center, scale, 0.0, 0.0)
+    known = [unfitted.known(own) for own, _ in found]
     row = np.repeat(np.arange(len(texts)), [len(k) for k in known])
     column = np.fromiter((i for k in known for i in k), dtype=np.int64)
     y = np.array(wanted, dtype=float)
