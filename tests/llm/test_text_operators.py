@@ -102,7 +102,7 @@ def test_classifier_on_held_out_documents(spark):
     judged = quality.score(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id")
     seen = {(r.wanted, r.kept): r["count"] for r in judged.groupBy("wanted", "kept").count().collect()}
     assert seen[1, True] / (seen[1, True] + seen.get((1, False), 0)) > 0.98
-    assert seen[0, False] / (seen[0, False] + seen[0, True]) > 0.75
+    assert seen[0, False] / (seen[0, False] + seen[0, True]) > 0.9
 
 
 def test_site_rates_shrink_sparse_sites(spark):
