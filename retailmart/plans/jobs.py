@@ -27,7 +27,9 @@ from retailmart.operators.keys import foreign_key_check
 from retailmart.plans import dimensions as PD
 from retailmart.plans import staging as ST
 from retailmart.plans.marts import BUSINESS_DATE, CALENDAR_END, CALENDAR_START, CATCH_UP_START
+from retailmart.schemas import SOURCE_COLUMNS
 from retailmart.session import new_work_dir
+from retailmart.sources.csv import csv_scan, increment_scan
 from retailmart.sources.tables import read_table
 from retailmart.sources.warehouse import Warehouse
 
@@ -38,6 +40,8 @@ JOURNAL_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
 ])
 INITIAL_KEY = "initial"
+DAILY_SOURCES = ("user_order_log", "user_activity_log", "customer_research")
+REFUSED_DAYS = "control/refused_days"
 
 
 class StopRequested(Exception):
@@ -208,6 +212,38 @@ def backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, start: dt.date
     return journal
 
 
+def catch_up_from_csv(spark: SparkSession, landing: str, wh: Warehouse, start: dt.date, end: dt.date) -> list[dt.date]:
+    """Stage full extracts and daily increments that landed as CSV files; returns the days refused.
+
+    Full extracts are ``<landing>/full/<source>.csv``, increments ``<landing>/batch_date=<day>/<source>_inc.csv``.
+    A day that lacks any of its three increments is refused before anything of it is cleared or staged, and
+    listed in the table ``control/refused_days``.  Finished steps are journalled; a refused day is tried again
+    by the next call, which then also stages the days after it again, so that batches stay in order.
+    """
+    journal = Journal(wh)
+    _steps_together(journal, INITIAL_KEY, [
+        (f"load_{source}", lambda s=source: ST.stage_full_extract(
+            wh, s, csv_scan(spark, f"{landing}/full/{s}.csv", SOURCE_COLUMNS[s], multi_line=True), replace=True))
+        for source in ST.STAGED
+    ], None)
+    refused, again = [], False
+    for ds in _days(start, end):
+        try:
+            batches = {s: increment_scan(spark, landing, s, ds, SOURCE_COLUMNS[s], multi_line=True)
+                       for s in DAILY_SOURCES}
+        except FileNotFoundError:
+            refused.append(ds)
+            continue
+        again = again or any((ds.isoformat(), f"stage_{s}") not in journal.done for s in DAILY_SOURCES)
+        if again:
+            for source in DAILY_SOURCES:
+                journal.done.pop((ds.isoformat(), f"stage_{source}"), None)
+        _steps_together(journal, ds.isoformat(), [
+            (f"stage_{s}", lambda s=s: ST.stage_batch(wh, s, batches[s], ds)) for s in DAILY_SOURCES], None)
+    wh.overwrite(REFUSED_DAYS, spark.createDataFrame([(ds,) for ds in refused], "batch_date date"))
+    return refused
+
+
 def _retention_table(wh: Warehouse) -> DataFrame:
     return wh.read("mart/f_customer_retention")
 

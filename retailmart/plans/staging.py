@@ -136,11 +136,18 @@ def stage_log_batch(wh: Warehouse, source: str, batch_rows: DataFrame, ds: dt.da
 
 def _clear_batch(wh: Warehouse, table: str, staged: DataFrame, ds: dt.date) -> None:
     """Empty the partitions that batch ``ds`` wrote before; a batch touches few days besides its own."""
-    written = staged.where((F.col("batch_date") == F.lit(ds)) & ~F.col("event_date").eqNullSafe(F.lit(ds)))
-    for row in written.select("event_date").distinct().collect():
-        day = row["event_date"].isoformat() if row["event_date"] else "__HIVE_DEFAULT_PARTITION__"
+    for day in days_of_batch(staged, ds) - {ds}:
         empty = wh.spark.createDataFrame([], staged.drop(*LOG_PARTITIONS).schema)
-        empty.write.mode("overwrite").parquet(f"{wh.path(table)}/event_date={day}/batch_date={ds.isoformat()}")
+        empty.write.mode("overwrite").parquet(f"{wh.path(table)}/{day_folder(day)}/batch_date={ds.isoformat()}")
+
+
+def days_of_batch(staged: DataFrame, ds: dt.date) -> set[dt.date | None]:
+    """Event days that batch ``ds`` has staged rows on: its own and a few around it."""
+    return {r["event_date"] for r in staged.where(F.col("batch_date") == F.lit(ds)).select("event_date").distinct().collect()}
+
+
+def day_folder(day: dt.date | None) -> str:
+    return f"event_date={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
 
 
 def reload_log_days(wh: Warehouse, source: str, batch_of: Callable[[dt.date], DataFrame], first: dt.date,
@@ -171,7 +178,11 @@ def source_batch(source: DataFrame, ds: dt.date) -> DataFrame:
 
 
 def stage_increment(wh: Warehouse, spark: SparkSession, tables_dir: str, source: str, ds: dt.date) -> int:
-    batch = source_batch(read_table(spark, tables_dir, source), ds)
+    return stage_batch(wh, source, source_batch(read_table(spark, tables_dir, source), ds), ds)
+
+
+def stage_batch(wh: Warehouse, source: str, batch: DataFrame, ds: dt.date) -> int:
+    """Stage the rows of one increment by the rules of its source; returns rows appended."""
     if source == "customer_research":
         return stage_research_batch(wh, batch, ds)
     return stage_log_batch(wh, source, batch, ds)

@@ -5,7 +5,11 @@ from decimal import Decimal as D
 
 import pytest
 
-from retailmart.sources.csv import csv_scan, csv_sink, read_extracts
+from retailmart.plans.jobs import catch_up_from_csv
+from retailmart.plans.staging import read_staged
+from retailmart.schemas import SOURCE_COLUMNS
+from retailmart.sources.csv import csv_scan, csv_sink, infer_types, read_extracts
+from retailmart.sources.warehouse import Warehouse
 
 COLUMNS = [("id", "bigint"), ("uniq_id", "string"), ("date_time", "timestamp_ntz"), ("item_name", "string"),
            ("payment_amount", "decimal(14,2)"), ("status", "string")]
@@ -59,3 +63,50 @@ def test_round_trip_keeps_nulls_and_empty_text(spark, tmp_path):
     csv_sink(df, str(tmp_path / "out"))
     back = sorted(tuple(r) for r in csv_scan(spark, str(tmp_path / "out"), COLUMNS).collect())
     assert back == sorted(tuple(r) for r in df.collect())
+
+
+def test_types_are_inferred_from_every_row(spark, tmp_path):
+    # Made-up extract: a line break in a quoted field, empty fields, a misfit in the last row, an impossible date.
+    (tmp_path / "x.csv").write_text(
+        'n,big,money,day,at,odd_day,text,late,none\n'
+        '-1,9223372036854775807,1,2026-12-01,2026-12-01 10:00:00,2026-12-01,"a\nb",1,\n'
+        ',9223372036854775808,2.50,2026-12-02,2026-12-01 10:00:00.5,2026-02-30, ,2,""\n'
+        '3,1,,,,,x,3x,\n')
+    found = {r.column_name: (r.inferred_type, r.filled_fields)
+             for r in infer_types(spark, str(tmp_path), multi_line=True).collect()}
+    assert found == {"n": ("bigint", 2), "big": ("decimal", 3), "money": ("decimal", 2), "day": ("date", 2),
+                     "at": ("timestamp", 2), "odd_day": ("string", 2), "text": ("string", 3), "late": ("string", 3),
+                     "none": ("string", 0)}
+
+
+def test_an_incomplete_day_is_refused_and_caught_up_later(spark, tmp_path):
+    """Two days from CSV; the first lacks a file, stages nothing, and takes its place once the file is there."""
+    first, second = dt.date(2026, 12, 18), dt.date(2026, 12, 19)
+    landing = tmp_path / "landing"
+    headers = {name: ",".join(c for c, _ in columns) for name, columns in SOURCE_COLUMNS.items()}
+
+    def land(path, name, *rows):
+        (landing / path).mkdir(parents=True, exist_ok=True)
+        (landing / path / f"{name}.csv").write_text("\n".join([headers[name.removesuffix("_inc")], *rows]) + "\n")
+
+    def order(n, key, day):
+        return f'{n},{key},{day} 10:00:00,1,"Made-up\nTown",5,A,B,7,"x ""y"" \\",1,2.50,shipped'
+
+    for name in SOURCE_COLUMNS:
+        land("full", name, *([order(1, "old", first)] if name == "user_order_log" else []))
+    for day, key in ((first, "a"), (second, "b")):
+        land(f"batch_date={day}", "user_order_log_inc", order(1, key, day), order(2, "late", first))
+        land(f"batch_date={day}", "user_activity_log_inc")
+    land(f"batch_date={second}", "customer_research_inc")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def staged():
+        return sorted((r.uniq_id, r.batch_date) for r in read_staged(wh, "user_order_log").collect())
+
+    assert catch_up_from_csv(spark, str(landing), wh, first, second) == [first]
+    assert [r.batch_date for r in wh.read("control/refused_days").collect()] == [first]
+    assert staged() == [("b", second), ("late", second), ("old", None)]
+    assert {r.city_name for r in read_staged(wh, "user_order_log").collect()} == {"Made-up\nTown"}
+    land(f"batch_date={first}", "customer_research_inc")
+    assert catch_up_from_csv(spark, str(landing), wh, first, second) == []
+    assert staged() == [("a", first), ("b", second), ("late", first)]

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from retailmart.plans import jobs, staging
+from retailmart.plans import jobs, rollup, staging
 from retailmart.sources.warehouse import Warehouse
 from tests.compare import normalized
 from tests.conftest import tables_dir
@@ -62,6 +62,21 @@ def test_dimension_growth_per_day(backfilled):
     assert growth == {(d, s): n for d, s, n in sim.growth}
 
 
+def test_rollup_keeps_step_with_staging_and_gives_the_same_retention(backfilled, spark, tmp_path):
+    folder, staged, _, _, final = backfilled
+    wh = Warehouse(spark, str(tmp_path / "rollup"))
+    ours = rollup.run_retention_daily_rollup(spark, folder, warehouse=wh.root)
+    afresh = rollup.daily_rollup(staging.read_staged(staged, "user_order_log")).select(ours.columns)
+    assert _rows(ours) == _rows(afresh)
+    assert _rows(wh.read("mart/f_customer_retention")) == normalized(final)
+    batch = staging.source_batch(spark.read.parquet(f"{folder}/user_order_log.parquet"), END)
+    rollup.stage_orders_with_rollup(wh, batch, END)
+    assert _rows(rollup.read_rollup(wh).select(ours.columns)) == _rows(afresh)
+    rollup.stage_orders_with_rollup(wh, batch.limit(0), END)
+    left = rollup.daily_rollup(staging.read_staged(wh, "user_order_log")).select(ours.columns)
+    assert _rows(rollup.read_rollup(wh).select(ours.columns)) == _rows(left)
+
+
 def test_rerun_changes_nothing(backfilled, spark):
     folder, wh, _, _, _ = backfilled
     before = _rows(staging.read_staged(wh, "user_order_log"))
