@@ -38,8 +38,8 @@ def order_habits(orders: DataFrame, until: dt.date) -> DataFrame:
 def train(orders: DataFrame, until: dt.date, folder: str, days: int = 30) -> PipelineModel:
     """Learn who came back in the ``days`` before ``until`` from the habits before those; later rows are never read.
 
-    The model is saved in ``folder`` and returned as loaded from there: a freshly fitted one holds on to its
-    training session, which Spark cannot send to tasks.
+    The model is saved in ``folder``, which must not exist yet, and returned as loaded from there: a freshly
+    fitted one holds on to its training session, which Spark cannot send to tasks.
     """
     start = until - dt.timedelta(days=days)
     back = (orders.where(in_day("date_time", start, until - dt.timedelta(days=1)))
@@ -47,7 +47,7 @@ def train(orders: DataFrame, until: dt.date, folder: str, days: int = 30) -> Pip
     examples = order_habits(orders, start).join(back, "customer_id", "left").fillna(0.0, ["returned"])
     steps = [VectorAssembler(inputCols=FEATURES, outputCol="features"),
              LogisticRegression(labelCol="returned", regParam=1e-3, maxIter=50)]
-    Pipeline(stages=steps).fit(examples).write().overwrite().save(folder)
+    Pipeline(stages=steps).fit(examples).write().save(folder)
     return PipelineModel.load(folder)
 
 
