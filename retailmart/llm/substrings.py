@@ -3,7 +3,8 @@
 A gear rolling hash runs over every text; a chunk ends after each word whose hash is smaller than those of the
 words around it.  Where chunks end thus depends only on the text nearby: words inserted before a passage shift
 it, but its chunks stay the same and get the same digests.  The first chunk of each digest stays, and later
-ones go wherever enough of them follow each other.
+ones go wherever enough of them follow each other.  A digest also covers the few words before its chunk, so
+new text put together from common short chunks is not taken for a copy.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from retailmart.llm.storage import stored
 
-REACH = 4  # words on either side that the last word of a chunk is compared with
+REACH = 4  # words on either side that the last word of a chunk is compared with, and before a chunk in its digest
 HASHED_BYTES = 16
 BYTES_AT_ONCE = 1 << 20
 WHITE = b"\t\n\x0b\x0c\r"
@@ -53,7 +54,8 @@ def gear_hashes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
 def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A text's chunks: words in each, first byte, byte where the next begins, and digest as two numbers.
 
-    Words are runs of anything but ASCII white space.  Digests do not tell one white-space character from another.
+    Words are runs of anything but ASCII white space.  A digest covers the chunk and up to ``REACH`` words before
+    it, and does not tell one white-space character from another.
     """
     raw = (text or "").encode("utf-8", "surrogatepass").translate(TO_SPACES)
     codes = np.frombuffer(raw, dtype=np.uint8)
@@ -69,7 +71,7 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     last[-1] = True
     stop = np.flatnonzero(last) + 1
     first = np.concatenate([[0], stop[:-1]])
-    spans = zip(starts[first].tolist(), ends[stop - 1].tolist())
+    spans = zip(starts[np.maximum(first - REACH, 0)].tolist(), ends[stop - 1].tolist())
     digests = b"".join([xxhash.xxh3_128_digest(raw[a:b]) for a, b in spans])
     begins = np.append(starts, len(raw))
     return stop - first, begins[first], begins[stop], np.frombuffer(digests, dtype="<i8").reshape(-1, 2)
@@ -96,13 +98,14 @@ def _without(text: str, ranges) -> str:
 
 
 def delete_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             min_words: int = 25) -> DataFrame:
+                             min_words: int = 15) -> DataFrame:
     """``docs`` without the later copies of repeated passages, and with ``n_deleted_words``.
 
     A passage goes where consecutive chunks of ``min_words`` words or more in all have stood earlier in the
     corpus: in a document of a smaller id, or before in the same text.  Chunks hold about nine words, and those
-    at a passage's edges also hold words from around it, so some words at either edge stay; a passage of twice
-    ``min_words`` is nearly always found.  The white space after deleted words goes with them.
+    at a passage's edges also hold words from around it, so some words at either edge stay.  With the default,
+    passages of 51 words are found unless phrases repeat inside them.  The white space after deleted words goes
+    with them.
 
     Documents are never dropped: a text that only repeats others becomes empty, and one of fewer than
     ``min_words`` words stays as it is.  A null text stays null.  Rows that repeat both id and text are one document

@@ -46,22 +46,41 @@ def test_chunks_match_the_definition(monkeypatch):
 
 def test_shifted_passages_go_and_other_words_stay(spark):
     rng = random.Random(8)
-    docs, passages, own = [], [words_made_up(rng, 55) for _ in range(20)], {}
-    for i in range(200):
-        before, after = words_made_up(rng, rng.randint(0, 60)), words_made_up(rng, rng.randint(0, 60))
+    docs, passages, own = [], [words_made_up(rng, 51) for _ in range(500)], {}
+    for i in range(1100):
+        before, after = ([f"{w}{i}" for w in words_made_up(rng, rng.randint(0, 60))] for _ in range(2))
         own[i] = (before, after)
-        docs.append((i, rng.choice([" ", "\n"]).join(before + (passages[i % 20] if i < 100 else []) + after)))
+        docs.append((i, rng.choice([" ", "\n"]).join(before + (passages[i % 500] if i < 1000 else []) + after)))
     df = spark.createDataFrame(docs, "doc_id long, text string")
     got = {r.doc_id: r for r in substrings.delete_repeated_passages(df).collect()}
     for i, text in docs:
         left = got[i].text.split()
         assert len(left) + got[i].n_deleted_words == len(text.split())
-        if i < 20 or i >= 100:
+        if i < 500 or i >= 1000:
             assert got[i].text == text, "first copies and clean documents stay"
         else:
             assert left[:len(own[i][0])] == own[i][0] and (not own[i][1] or left[-len(own[i][1]):] == own[i][1])
-    cut = [got[i].n_deleted_words for i in range(20, 100)]
-    assert np.mean([n >= 25 for n in cut]) > 0.95 and np.mean(cut) > 35
+    cut = [got[i].n_deleted_words for i in range(500, 1000)]
+    assert min(cut) >= 15 and np.mean(cut) > 35
+
+
+def test_new_text_of_common_chunks_stays():
+    rng = random.Random(12)
+    names_before, windows_before, n_clean = set(), set(), 0
+    for _ in range(150):
+        rows = [" | ".join(rng.choices(["yes", "no", "-", str(rng.randint(0, 999))], k=5)) for _ in range(20)]
+        text = "\n".join(f"| {row} |" for row in rows)
+        cells = text.split()
+        windows = {tuple(cells[i:i + 15]) for i in range(len(cells) - 14)}
+        words, first, stop, names = substrings.chunks(text)
+        found = [{"words": n, "first": a, "stop": b, "name": tuple(name)}
+                 for n, a, b, name in zip(words, first, stop, names.tolist())]
+        if not windows & windows_before:
+            n_clean += 1
+            assert substrings.long_runs([c for c in found if c["name"] in names_before], 15) == []
+        names_before |= {c["name"] for c in found}
+        windows_before |= windows
+    assert n_clean > 20
 
 
 def test_odd_rows_of_passages(spark):
