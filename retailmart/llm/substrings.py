@@ -1,7 +1,7 @@
 """Deleting passages that repeat earlier ones, wherever they begin, by content-defined chunks.
 
-A gear rolling hash runs over every text; a chunk ends after each word whose hash is smaller than those of the
-words around it.  Where chunks end thus depends only on the text nearby: words inserted before a passage shift
+A gear rolling hash runs over every text; a chunk ends after each word whose hash none of the words around it
+undercuts.  Where chunks end thus depends only on the text nearby: words inserted before a passage shift
 it, but its chunks stay the same and get the same digests.  The first chunk of each digest stays, and later
 ones go wherever enough of them follow each other.  A digest also covers the few words before its chunk, so
 new text put together from common short chunks is not taken for a copy.
@@ -67,7 +67,7 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     hashes = gear_hashes(codes, ends - 1).astype(np.int64)
     around = np.pad(hashes, REACH, constant_values=1 << 32)
     near = np.lib.stride_tricks.sliding_window_view(around, REACH).min(axis=1)
-    last = (hashes < near[:len(hashes)]) & (hashes <= near[REACH + 1:])
+    last = (hashes <= near[:len(hashes)]) & (hashes <= near[REACH + 1:])
     last[-1] = True
     stop = np.flatnonzero(last) + 1
     first = np.concatenate([[0], stop[:-1]])
@@ -77,6 +77,18 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return stop - first, begins[first], begins[stop], np.frombuffer(digests, dtype="<i8").reshape(-1, 2)
 
 
+def joined_repeats(row: np.ndarray, words: np.ndarray, first: np.ndarray, stop: np.ndarray,
+                   names: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same columns with the third and later of equal chunks in a row joined to the second.
+
+    All but the first of them are copies in any case, so a phrase repeated a thousand times needs no thousand rows.
+    ``row`` tells the texts apart.
+    """
+    equal = np.append(False, (row[1:] == row[:-1]) & (names[1:] == names[:-1]).all(axis=1))
+    at = np.flatnonzero(~(equal & np.append(False, equal[:-1])))
+    return row[at], np.add.reduceat(words, at), first[at], stop[np.append(at[1:], len(row)) - 1], names[at]
+
+
 def long_runs(copied, min_words: int) -> list[dict[str, int]]:
     """Byte ranges of consecutive copied chunks that hold ``min_words`` words or more together."""
     runs: list[list[int]] = []
@@ -104,8 +116,8 @@ def delete_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A passage goes where consecutive chunks of ``min_words`` words or more in all have stood earlier in the
     corpus: in a document of a smaller id, or before in the same text.  Chunks hold about nine words, and those
     at a passage's edges also hold words from around it, so some words at either edge stay.  With the default,
-    passages of 51 words are found unless phrases repeat inside them.  The white space after deleted words goes
-    with them.
+    about one in a thousand passages of 51 words is missed, and fewer of longer ones.  Of a phrase repeated many
+    times in a row only the beginning stays.  The white space after deleted words goes with them.
 
     Documents are never dropped: a text that only repeats others becomes empty, and one of fewer than
     ``min_words`` words stays as it is.  A null text stays null.  Rows that repeat both id and text are one document
@@ -119,7 +131,7 @@ def delete_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             if not sum(sizes):
                 continue
             row = np.repeat(np.arange(len(found)), sizes)
-            words, first, stop, names = (np.concatenate(parts) for parts in zip(*found))
+            row, words, first, stop, names = joined_repeats(row, *(np.concatenate(parts) for parts in zip(*found)))
             yield pd.DataFrame({"doc": batch["doc"].astype("Int64").take(row).array,
                                 "text_hash": batch["text_hash"].take(row).array, "words": words, "first": first,
                                 "stop": stop, "name_a": names[:, 0], "name_b": names[:, 1].astype(np.int32)})

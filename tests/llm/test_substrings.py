@@ -26,7 +26,7 @@ def brute_chunks(text):
     out, begun = [], 0
     for i, h in enumerate(hashes):
         before, after = hashes[max(i - substrings.REACH, 0):i], hashes[i + 1:i + 1 + substrings.REACH]
-        if i == len(words) - 1 or (all(h < x for x in before) and all(h <= x for x in after)):
+        if i == len(words) - 1 or (all(h <= x for x in before) and all(h <= x for x in after)):
             out.append((i + 1 - begun, words[begun][0], words[i + 1][0] if i + 1 < len(words) else len(raw)))
             begun = i + 1
     return out
@@ -64,6 +64,28 @@ def test_shifted_passages_go_and_other_words_stay(spark):
     assert min(cut) >= 15 and np.mean(cut) > 35
 
 
+def test_passages_of_repeated_phrases_go(spark):
+    rng = random.Random(13)
+    phrases = [words_made_up(rng, 1 + i % 4) for i in range(40)]
+    own = [[f"{w}{i}" for w in words_made_up(rng, 60)] for i in range(80)]
+    docs = [(i, " ".join(own[i][:30] + (phrases[i % 40] * 51)[:51] + own[i][30:])) for i in range(80)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: r for r in substrings.delete_repeated_passages(df).collect()}
+    for i, text in docs:
+        left = got[i].text.split()
+        assert left[:30] == own[i][:30] and left[-30:] == own[i][30:]
+        assert got[i].n_deleted_words >= 30 and len(left) + got[i].n_deleted_words == len(text.split())
+
+
+def test_joined_repeats_keep_all_words():
+    names = np.array([[1, 1], [1, 1], [1, 1], [1, 1], [2, 1], [2, 1], [1, 1], [1, 1], [1, 1]])
+    row = np.array([0, 0, 0, 0, 0, 0, 0, 1, 1])
+    first = np.array([0, 5, 10, 15, 20, 25, 30, 0, 5])
+    got = substrings.joined_repeats(row, np.arange(1, 10), first, first + 5, names)
+    assert list(zip(*(x.tolist() for x in got[:4]))) == [
+        (0, 1, 0, 5), (0, 9, 5, 20), (0, 5, 20, 25), (0, 6, 25, 30), (0, 7, 30, 35), (1, 8, 0, 5), (1, 9, 5, 10)]
+
+
 def test_new_text_of_common_chunks_stays():
     rng = random.Random(12)
     names_before, windows_before, n_clean = set(), set(), 0
