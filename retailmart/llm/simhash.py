@@ -154,6 +154,16 @@ def visit_home(batches):
         yield pd.DataFrame({"anchor": anchors(fps, 0)[1], "home_fp": fps})
 
 
+def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Every fingerprint ``fp`` of ``rows`` with its ``first_id``, its group's ``root`` and its ``component_id``."""
+    distinct = stored(rows.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    roots = connected_components(linked_fingerprints(distinct, max_distance))
+    rooted = (distinct.join(roots, distinct["fp"] == roots["vertex"], "left")
+              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(names, "root")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                           max_distance: int = 2) -> DataFrame:
     """Each document's fingerprint and group: ``id_col``, ``fingerprint`` (16 hex digits), ``component_id``.
@@ -165,12 +175,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(with_fingerprint(texts, "text", shingle, "fp").select("id", "fp"), "fingerprints")
-    distinct = stored(rows.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(linked_fingerprints(distinct, max_distance))
-    rooted = (distinct.join(roots, distinct["fp"] == roots["vertex"], "left")
-              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(names, "root").select("fp", "component_id")
+    groups = _groups(rows, max_distance).select("fp", "component_id")
     return (rows.join(groups, "fp")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                     "component_id"))
@@ -180,11 +185,19 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        max_distance: int = 2) -> DataFrame:
     """``docs`` with only the smallest id of each near-duplicate group, all columns as they came.
 
-    Of rows that repeat this id one is kept.  Rows whose whole group has no id are all kept: nothing tells
-    which of them a decision is about.
+    Of rows in a group that repeat this id one is kept; different texts under one id are decided on each in its
+    own group.  Rows whose whole group has no id are all kept: nothing tells which of them a decision is about.
     """
-    groups = stored(near_duplicate_groups(docs, id_col, text_col, shingle, max_distance), "near-duplicates")
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    text_hash = F.xxhash64(text_col)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_hash.alias("text_hash"))
+    rows = stored(with_fingerprint(texts, "text", shingle, "fp").select("id", "text_hash", "fp"), "fingerprints")
+    groups = stored(_groups(rows, max_distance), "near-duplicates")
     nameless = not groups.where(F.col("component_id").isNull()).isEmpty()
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    first = (groups.where(F.col("first_id") == F.col("component_id"))
+             .groupBy("root", F.col("component_id").alias("id")).agg(F.min("fp").alias("fp")))
+    texts_kept = (rows.join(first, ["id", "fp"]).groupBy("id", "fp").agg(F.min("text_hash").alias("_text_hash"))
+                  .select(F.col("id").alias(id_col), "_text_hash"))
+    keys = [id_col, "_text_hash"]
+    kept = (docs.withColumn("_text_hash", text_hash).join(texts_kept, keys, "left_semi").dropDuplicates(keys)
+            .select(docs.columns))
     return kept.unionByName(docs.where(F.col(id_col).isNull())) if nameless else kept

@@ -99,6 +99,14 @@ def test_links_are_found_at_every_distance(spark):
         simhash.linked_fingerprints(df, 9)
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rng = random.Random(6)
+    a, b, c = (" ".join(str(rng.random()) for _ in range(50)) for _ in range(3))
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, b), (4, c), (4, ""), (4, None), (5, " ")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, a), (1, b), (4, c), (4, "")])
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "some words that are the same in every copy of this text"
     rows = [(3, text, "x"), (2, text, "y"), (2, text, "y"), (9, "another text altogether is kept", "z"), (None, "no id but own words here", "n")]
