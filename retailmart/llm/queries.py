@@ -68,21 +68,30 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "hit_spans")
 
 
-def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pages written as WARC archives and read back: each page's payload and the page its revisit refers to."""
-    folder = new_work_dir(spark, "archives")
-    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
-    records = warc.read_archives(spark, folder)
+def indexed_pages(records: DataFrame) -> DataFrame:
+    """Each archived page's payload and the page its revisit refers to.
+
+    Size and digest are those of the payload that was read; a revisit has those of the response it refers to.
+    """
     page = F.regexp_extract("record_id", r"(-?\d+)>$", 1).try_cast("long")
     refers_to = F.regexp_extract("refers_to", r"(-?\d+)>$", 1).try_cast("long")
-    digest = F.regexp_replace("declared_digest", "^sha1:", "")
-    found = records.select(page.alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
+    found = records.select(page.alias("page_id"), "payload_bytes", "payload_digest", "declared_digest", "record_type",
                            refers_to.alias("refers_to"))
     full = (found.where("record_type = 'response'")
-            .groupBy(F.col("payload_digest").alias("_digest")).agg(F.max("payload_bytes").alias("_bytes")))
-    return (found.join(full, F.col("payload_digest") == F.col("_digest"), "left")
-            .select("page_id", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest",
-                    "record_type", "refers_to"))
+            .groupBy(F.col("declared_digest").alias("_declared"), F.col("page_id").alias("_page"))
+            .agg(F.max("payload_bytes").alias("_bytes"), F.max("payload_digest").alias("_digest")))
+    referred = (F.col("declared_digest") == F.col("_declared")) & (F.col("refers_to") == F.col("_page"))
+    digest = F.when(F.col("record_type") == "revisit", F.col("_digest")).otherwise(F.col("payload_digest"))
+    return (found.join(full, referred, "left")
+            .select("page_id", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"),
+                    digest.alias("payload_digest"), "record_type", "refers_to"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written as WARC archives and read back: each page's payload and the page its revisit refers to."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return indexed_pages(warc.read_archives(spark, folder))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

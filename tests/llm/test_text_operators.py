@@ -1,9 +1,10 @@
+import base64
 import hashlib
 import os
 import random
 import re
 
-from retailmart.llm import chat, decontaminate, quality, tokens, warc
+from retailmart.llm import chat, decontaminate, quality, queries, tokens, warc
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -94,6 +95,21 @@ def test_archives_read_back_with_records_inside_payloads(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_damaged_payloads_show_in_their_digests(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "copied"), (2, "u", "copied"), (3, "u", "whole")],
+                                  "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    (tmp_path / "damaged").mkdir()
+    for file in (tmp_path / "archives").glob("part-*"):
+        # Damaged on purpose for this test: one letter of a payload is another.
+        (tmp_path / "damaged" / file.name).write_bytes(file.read_bytes().replace(b"copied", b"copies"))
+    for folder, copied in (("archives", b"copied"), ("damaged", b"copies")):
+        found = queries.indexed_pages(warc.read_archives(spark, str(tmp_path / folder))).collect()
+        digests = {i: base64.b32encode(hashlib.sha1(p).digest()).decode() for i, p in ((1, copied), (2, copied), (3, b"whole"))}
+        assert {r.page_id: r.payload_digest for r in found} == digests
+        assert {r.page_id: (r.payload_bytes, r.refers_to) for r in found} == {1: (6, 2), 2: (6, None), 3: (5, None)}
+
+
 def test_classifier_on_held_out_documents(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.1/"
     docs = spark.read.parquet(folder + "documents.parquet")
