@@ -58,15 +58,20 @@ def base_failed(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
+def too_many_symbols(max_symbol_percent: int = 10) -> Column:
+    """Whether symbols are a large share of a measured document's characters other than white space."""
+    return 100 * F.col("n_symbols") > max_symbol_percent * F.col("word_chars")
+
+
 def judge_hosts(rows: DataFrame, host_col: str, max_failure_rate: float = 0.5) -> DataFrame:
     """Failure rate of every host, shrunk towards the corpus, and the verdict.
 
-    ``rows`` has ``host_col`` and the boolean ``base_failed``.  A beta prior is fitted to the hosts' rates by
+    ``rows`` has ``host_col`` and the boolean ``failed``.  A beta prior is fitted to the hosts' rates by
     their mean and variance, less the variance that small hosts show by chance; each host's rate is then the
     mean of its posterior.  A host with few documents so stays near the corpus's rate.  Returns ``host_col``,
     ``host_failure_rate`` and ``host_kept``; a null host is one host like others.
     """
-    hosts = rows.groupBy(host_col).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("k"))
+    hosts = rows.groupBy(host_col).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("k"))
     rate = F.col("k") / F.col("n")
     seen = hosts.agg(F.sum("k").alias("k"), F.sum("n").alias("n"), F.var_pop(rate).alias("variance"),
                      F.avg(1 / F.col("n")).alias("per_document")).first()
@@ -78,16 +83,19 @@ def judge_hosts(rows: DataFrame, host_col: str, max_failure_rate: float = 0.5) -
 
 
 def apply_rules(docs: DataFrame, host_col: str = "source", text_col: str = "text", min_words: int = 20,
-                max_repeat_percent: int = 30, max_host_failure_rate: float = 0.5) -> DataFrame:
+                max_repeat_percent: int = 30, max_host_failure_rate: float = 0.5, max_symbol_percent: int = 10) -> DataFrame:
     """Every document's measures, whether it fails by itself, its host's failure rate, and the verdict ``kept``.
 
     Returns all columns of ``docs`` but the text.  A document is kept if it passes the base rules and its
-    host's shrunk failure rate is at most ``max_host_failure_rate``.  Texts are read once: hosts are judged
+    host's shrunk failure rate is at most ``max_host_failure_rate``.  Documents with more than
+    ``max_symbol_percent`` % symbols also count as failures of their host, though not by themselves.  Texts are read once: hosts are judged
     on the stored measures.
     """
     measured = with_measures(docs.drop("base_failed", "kept", "host_failure_rate", "host_kept"), text_col)
     rows = stored(measured.drop(text_col).withColumn("base_failed", base_failed(min_words, max_repeat_percent)),
                   "measures")
-    hosts = judge_hosts(rows, host_col, max_host_failure_rate).withColumnRenamed(host_col, "_host")
+    failed = F.col("base_failed") | too_many_symbols(max_symbol_percent)
+    hosts = judge_hosts(rows.select(host_col, failed.alias("failed")), host_col, max_host_failure_rate)
+    hosts = hosts.withColumnRenamed(host_col, "_host")
     judged = rows.join(hosts, F.col(host_col).eqNullSafe(F.col("_host")), "left")
     return judged.select(*rows.columns, "host_failure_rate", (~F.col("base_failed") & F.col("host_kept")).alias("kept"))

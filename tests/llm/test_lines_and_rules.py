@@ -96,6 +96,16 @@ def test_bad_hosts_lose_their_documents(spark):
     assert rules.apply_rules(docs.limit(0)).count() == 0
 
 
+def test_hosts_of_symbols_lose_their_documents(spark):
+    good = " ".join(f"word{i}" for i in range(30))
+    stuffed = " ".join(f"w{i}#$%" for i in range(30))
+    rows = [(i, "good.example", good) for i in range(60)] + [(100 + i, "symbols.example", stuffed) for i in range(60)]
+    rows += [(200, "good.example", stuffed)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in rules.apply_rules(docs).collect()}
+    assert got[0] == (False, True) and got[100] == (False, False) and got[200] == (False, True)
+
+
 def test_rules_stay_in_the_jvm(spark):
     docs = spark.createDataFrame([(1, "h", "text")], "doc_id long, source string, text string")
     plan = rules.with_measures(docs)._jdf.queryExecution().executedPlan().toString()
