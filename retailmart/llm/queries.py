@@ -5,12 +5,27 @@ Tokenizer files are looked up in the folder that the environment variable TOKENI
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.llm import decontaminate, lines, packing, quality, rules, simhash, substrings, tokens, warc
+from retailmart.llm import (
+    byte_pairs,
+    decontaminate,
+    filter_orders,
+    lines,
+    packing,
+    prefix_tree,
+    quality,
+    rules,
+    simhash,
+    substrings,
+    tokens,
+    warc,
+)
 from retailmart.session import new_work_dir
 from retailmart.sources.tables import read_table
 
@@ -104,3 +119,37 @@ def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's rule measures and the verdict on it and its host."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return rules.apply_rules(docs).select("doc_id", *rules.MEASURES, "base_failed", "kept", "host_failure_rate")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source in each of their 120 orders, and what good is lost."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("source").alias("part"), "text")
+    labels = read_table(spark, tables_dir, "labels").where("doc_id is not null").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    masks = filter_orders.document_masks(docs).join(labels, "doc_id", "left")
+    return filter_orders.count_removals(masks, weights=("good", "toxic"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as byte-pair token ids, digested, and the digest of what the ids decode to."""
+    definition = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(column: pd.Series) -> pd.DataFrame:
+        own = byte_pairs.encoder(definition)
+        rows = [(len(ids) // 4, hashlib.sha256(",".join(map(str, memoryview(ids).cast("I"))).encode()).hexdigest(),
+                 hashlib.sha256(own.decode(ids)).hexdigest()) for ids in column]
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", digest(byte_pairs.encode_texts("text", definition)).alias("found"))
+    return found.select("doc_id", "found.*")
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of :func:`prefix_tree.prefix_tree`, with a digest of the conversations that end at each."""
+    tree, ends = prefix_tree.prefix_tree(turns, conversations)
+    nobody = F.sha2(F.lit(""), 256)
+    return tree.join(prefix_tree.end_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"), F.coalesce("ends_sha256", nobody).alias("ends_sha256"))
