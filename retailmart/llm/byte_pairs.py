@@ -1,18 +1,20 @@
 """Byte-level BPE: texts to token ids and back, with a queue of merges that stays fast in very long words.
 
 A text is split by a pattern, and each piece is merged by itself: always the pair of neighbouring tokens whose
-union has the lowest rank, the leftmost of equals.  Pairs wait in buckets by rank, and a hierarchy of bitmaps finds
-the lowest bucket in use, so a piece of n bytes takes about n steps however long it is.
+union has the lowest rank, the leftmost of equals.  Pieces new to a task are merged together, as one linked list with
+gaps between them.  Pairs wait in buckets by rank, and a hierarchy of bitmaps finds the lowest bucket in use, whose
+pairs are then merged at once, so the work grows with the bytes, however long a piece is.
 """
 
 from __future__ import annotations
 
 import base64
-import os
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import islice, pairwise
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -21,26 +23,86 @@ from pyspark.sql import functions as F
 
 # Contractions, words, numbers, other characters, and white space, each with the space before it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_PIECES = 600_000
-LONGEST_REMEMBERED = 48
-LEVEL_BITS = 9
-IN_LEVEL = (1 << LEVEL_BITS) - 1
+LEVEL_BITS = 6
+NEW_AT_ONCE = 300_000
+REMEMBERED_BYTES = 120 << 20
+BYTES_BESIDE_TEXT = 200  # what Python needs for a remembered piece besides its characters and ids
 
 
-class BytePairEncoder(dict):
-    """Encodes texts by the ranks of byte strings; what pieces were encoded to is remembered, within a bound."""
+class RankQueue:
+    """Places by rank, the lowest rank first.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        super().__init__()
+    A bit at the lowest level says that a rank has places, one above that any of 64 ranks has, and so on up to a single
+    number; so the lowest bit set in one number a level leads to the next rank.
+    """
+
+    def __init__(self, n_ranks: int):
+        self.places: dict[int, list[int]] = {}
+        self.levels = [[0] * ((n_ranks >> LEVEL_BITS) + 1)]
+        while len(self.levels[-1]) > 1:
+            self.levels.append([0] * ((len(self.levels[-1]) >> LEVEL_BITS) + 1))
+
+    def push(self, rank: int, place: int) -> None:
+        places = self.places.get(rank)
+        if places is not None:
+            places.append(place)
+            return
+        self.places[rank] = [place]
+        for level in self.levels:
+            bit, rank = 1 << (rank & 63), rank >> LEVEL_BITS
+            used = level[rank]
+            level[rank] = used | bit
+            if used:
+                break
+
+    def pop(self) -> tuple[int, list[int]] | None:
+        """Take out the lowest rank with all its places; None when the queue is empty."""
+        rank = 0
+        for level in reversed(self.levels):
+            used = level[rank]
+            if not used:
+                return None
+            rank = rank << LEVEL_BITS | (used & -used).bit_length() - 1
+        at = rank
+        for level in self.levels:
+            bit, at = 1 << (at & 63), at >> LEVEL_BITS
+            level[at] ^= bit
+            if level[at]:
+                break
+        return rank, self.places.pop(rank)
+
+
+class PieceNumbers(dict):
+    """A number for each piece, given when it is first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
+class BytePairEncoder:
+    """Encodes texts by the ranks of byte strings; what pieces were encoded to is remembered, within a bound.
+
+    All pairs of a rank can be merged at once if every token comes from merging its own bytes in rising order of rank,
+    as in any trained vocabulary.  Others are told apart (``in_order``, found out if not given) and merged pair by pair.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, in_order: bool | None = None):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        if max(ranks.values()) >= 1 << 2 * LEVEL_BITS:
-            raise ValueError("two levels of bitmaps hold 2 ** 18 ranks")
-        self.bitmaps = [0] * (1 << LEVEL_BITS)
+        self.size = max(ranks.values()) + 1
         self.split = regex.compile(pattern)
         # Letters and numbers that tiktoken's tables do not know yet are other characters to it.
         self.newer = _newer_characters()
         self.as_other = dict.fromkeys(map(ord, self.newer), "\ufffd")
+        self.numbers, self.encoded, self.held = PieceNumbers(), [], 0
+        halves = [(ranks[token[:i]] * (self.size + 1) + ranks[token[i:]], rank) for token, rank in ranks.items()
+                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+        # The last entry is beyond any pair, so that every search ends at one.
+        self.pairs, self.unions = np.array(sorted(halves) + [(1 << 62, -1)], dtype=np.int64).T.copy()
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.rising = True
+        self.in_order = self._tokens_merge_in_order() if in_order is None else in_order
 
     def pieces(self, text: str) -> list[str]:
         """The parts of a text that are merged by themselves."""
@@ -48,80 +110,90 @@ class BytePairEncoder(dict):
             return self.split.findall(text)
         return [text[slice(*m.span())] for m in self.split.finditer(text.translate(self.as_other))]
 
-    def merge(self, raw: bytes) -> list[int]:
-        """Token ids of one piece.
+    def _union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each two tokens joined; -1 where that is no token."""
+        pair = left * (self.size + 1) + right
+        at = self.pairs.searchsorted(pair)
+        return np.where(self.pairs[at] == pair, self.unions[at], -1)
+
+    def merge(self, raws: list[bytes]) -> list[bytes]:
+        """Packed token ids of each piece, for vocabularies whose tokens merge in order.
 
-        A token is known by the place of its first byte, a pair by its left token; ``after`` and ``before`` link
-        tokens to their neighbours.  ``buckets`` hold the pairs of each rank, as heaps.  A bit in ``bitmaps`` says
-        that a rank has a bucket, and one in ``top`` that any rank of a bitmap has, so the lowest bit set in
-        ``top``, then in its bitmap, gives the next rank.  Pairs whose tokens were merged elsewhere are skipped.
+        A token is known by the place of its first byte and a pair by its left token; ``before`` and ``after`` link
+        tokens.  Pairs whose tokens were merged elsewhere since they were queued are skipped.
         """
-        rank_of = self.ranks.get
-        whole = rank_of(raw)
-        if whole is not None:
-            return [whole]
-        n, bitmaps, top = len(raw), self.bitmaps, 0
-        before, after = list(range(-1, n)), list(range(1, n + 2))
-        union = [rank_of(raw[i:i + 2]) for i in range(n - 1)]
-        union += [None, None]
-        buckets: dict[int, list[int]] = {}
-        new = list(range(n - 1))
-        while True:
-            for pair in new:
-                rank = union[pair]
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], pair)
-                else:
-                    buckets[rank] = [pair]
-                    high = rank >> LEVEL_BITS
-                    bitmaps[high] |= 1 << (rank & IN_LEVEL)
-                    top |= 1 << high
-            new = ()
-            while top and not new:
-                high = (top & -top).bit_length() - 1
-                bits = bitmaps[high]
-                low = bits & -bits
-                rank = high << LEVEL_BITS | low.bit_length() - 1
-                bucket = buckets[rank]
-                pair = heappop(bucket)
-                if not bucket:
-                    del buckets[rank]
-                    bitmaps[high] = bits ^ low
-                    if bits == low:
-                        top ^= 1 << high
-                if union[pair] == rank:
-                    gone = after[pair]
-                    end = after[pair] = after[gone]
-                    before[end] = pair
-                    union[gone] = None
-                    union[pair] = rank_of(raw[pair:after[end]]) if end < n else None
-                    left = before[pair]
-                    if left >= 0:
-                        union[left] = rank_of(raw[left:end])
-                        new = (left, pair)
-                    else:
-                        new = (pair,)
-            if not new:
+        gaps = np.cumsum([0, *(len(raw) + 1 for raw in raws)])
+        ids = self.single[np.frombuffer(b"\0".join([b"", *raws, b""]), dtype=np.uint8)]
+        ids[gaps] = self.size  # no token, so no pair reaches over it
+        before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
+        union = np.append(self._union(ids[:-1], ids[1:]), -1)
+        queue = RankQueue(self.size)
+        places = np.flatnonzero(union >= 0)
+        for rank, place in zip(union[places].tolist(), places.tolist()):
+            queue.push(rank, place)
+        while (lowest := queue.pop()) is not None:
+            rank, waiting = lowest
+            at = np.array(sorted(set(waiting)) if len(waiting) > 1 else waiting)
+            at = at[union[at] == rank]
+            gone = after[at]
+            if len(at) > 1 and (overlaps := gone[:-1] == at[1:]).any():
+                # Of pairs that each share a token with the next, the first, third and so on are merged.
+                place = np.arange(len(at))
+                begins = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, place))
+                at = at[(place - begins) % 2 == 0]
+                gone = after[at]
+            end = after[gone]
+            after[at], before[end], ids[at], ids[gone], union[gone] = end, at, rank, -1, -1
+            pairs = np.concatenate([before[at], at])
+            found = self._union(ids[pairs], ids[after[pairs]])
+            union[pairs] = found
+            for new, pair in zip(found.tolist(), pairs.tolist()):
+                if new >= 0:
+                    queue.push(new, pair)
+                    self.rising &= new > rank
+        left = np.flatnonzero((ids >= 0) & (ids < self.size))
+        packed, ends = ids[left].astype("<u4").tobytes(), (4 * np.searchsorted(left, gaps)).tolist()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _tokens_merge_in_order(self) -> bool:
+        self.rising = True
+        whole = self.merge([token for token in self.ranks if len(token) > 1])
+        return self.rising and all(len(ids) == 4 for ids in whole)
+
+    def _merge_singly(self, raw: bytes) -> bytes:
+        parts = [raw[i:i + 1] for i in range(len(raw))]
+        while len(parts) > 1:
+            rank, i = min((self.ranks.get(a + b, self.size), i) for i, (a, b) in enumerate(pairwise(parts)))
+            if rank == self.size:
                 break
-        ids, at = [], 0
-        while at < n:
-            ids.append(self.ranks[raw[at:after[at]]])
-            at = after[at]
-        return ids
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.merge(piece.encode("utf-8", "surrogatepass"))).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as packed unsigned 32-bit numbers, little-endian."""
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return array("I", [self.ranks[part] for part in parts]).tobytes()
+
+    def _learn(self) -> None:
+        """Encode the pieces that have a number but no ids yet."""
+        merge = self.merge if self.in_order else lambda raws: map(self._merge_singly, raws)
+        raws = [p.encode("utf-8", "surrogatepass") for p in islice(self.numbers, len(self.encoded), None)]
+        whole = [self.ranks.get(raw) for raw in raws]
+        merged = iter(merge([raw for raw, rank in zip(raws, whole) if rank is None]))
+        self.encoded += [next(merged) if rank is None else array("I", [rank]).tobytes() for rank in whole]
+        self.held += sum(map(len, raws)) * 5 + BYTES_BESIDE_TEXT * len(raws)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each whole text as packed unsigned 32-bit numbers, little-endian."""
+        waiting: list[array] = []
+
+        def ready() -> Iterator[bytes]:
+            self._learn()
+            yield from (b"".join(map(self.encoded.__getitem__, numbers)) for numbers in waiting)
+            waiting.clear()
+            if self.held > REMEMBERED_BYTES:
+                self.numbers, self.encoded, self.held = PieceNumbers(), [], 0
+
+        for text in texts:
+            waiting.append(array("I", map(self.numbers.__getitem__, self.pieces(text))))
+            if len(self.numbers) - len(self.encoded) >= NEW_AT_ONCE:
+                yield from ready()
+        yield from ready()
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for; a text's own bytes if they came from :meth:`encode`."""
@@ -143,10 +215,9 @@ def parse_ranks(definition: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
-    """One encoder for each worker process, with what it remembers from earlier tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return BytePairEncoder(parse_ranks(definition), pattern)
+def encoder(definition: str, pattern: str = SPLIT_PATTERN, in_order: bool | None = None) -> BytePairEncoder:
+    """One encoder for each process, with what it remembers from earlier tasks."""
+    return BytePairEncoder(parse_ranks(definition), pattern, in_order)
 
 
 def encode_texts(texts: Column | str, definition: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -154,11 +225,12 @@ def encode_texts(texts: Column | str, definition: str, pattern: str = SPLIT_PATT
 
     ``definition`` is the text of a ``.tiktoken`` file.  Special tokens are not known: their strings are text.
     """
+    in_order = encoder(definition, pattern).in_order  # once here instead of in every worker
 
     @F.pandas_udf("binary")
     def encode(column: pd.Series) -> pd.Series:
-        own = encoder(definition, pattern)
-        return pd.Series([own.encode(t or "") for t in column], dtype=object)
+        own = encoder(definition, pattern, in_order)
+        return pd.Series(list(own.encode(t or "" for t in column)), dtype=object)
 
     return encode(texts)
 
@@ -166,9 +238,11 @@ def encode_texts(texts: Column | str, definition: str, pattern: str = SPLIT_PATT
 def decode_ids(ids: Column | str, definition: str, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes that packed ids stand for; null ids give no bytes."""
 
+    in_order = encoder(definition, pattern).in_order
+
     @F.pandas_udf("binary")
     def decode(column: pd.Series) -> pd.Series:
-        own = encoder(definition, pattern)
+        own = encoder(definition, pattern, in_order)
         return pd.Series([own.decode(i or b"") for i in column], dtype=object)
 
     return decode(ids)

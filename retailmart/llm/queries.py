@@ -134,16 +134,16 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as byte-pair token ids, digested, and the digest of what the ids decode to."""
     definition = tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(column: pd.Series) -> pd.DataFrame:
-        own = byte_pairs.encoder(definition)
-        rows = [(len(ids) // 4, hashlib.sha256(",".join(map(str, memoryview(ids).cast("I"))).encode()).hexdigest(),
-                 hashlib.sha256(own.decode(ids)).hexdigest()) for ids in column]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    @F.pandas_udf("string")
+    def listed_digest(column: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(",".join(map(str, memoryview(ids).cast("I"))).encode()).hexdigest()
+                          for ids in column], dtype=object)
 
     docs = read_table(spark, tables_dir, "documents")
-    found = docs.select("doc_id", digest(byte_pairs.encode_texts("text", definition)).alias("found"))
-    return found.select("doc_id", "found.*")
+    encoded = docs.select("doc_id", byte_pairs.encode_texts("text", definition).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          listed_digest("ids").alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode_ids("ids", definition), 256).alias("decoded_sha256"))
 
 
 def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
