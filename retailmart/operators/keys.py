@@ -89,6 +89,18 @@ def cut_to_keys(big: DataFrame, keys: DataFrame, columns: list[str], key_rows: i
 KEY_FILTER_BROADCAST_ROWS = 500_000
 
 
+def keys_among(known: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """``known`` without rows whose ``key`` the batch lacks, when the batch is small enough to broadcast its keys.
+
+    The history of keys is then scanned but never shuffled.  Larger batches leave ``known`` as it is, for a
+    join that partitions both sides.
+    """
+    present = known.where(F.col(key).isNotNull())
+    if batch_rows > KEY_FILTER_BROADCAST_ROWS:
+        return present
+    return present.join(F.broadcast(batch.where(F.col(key).isNotNull()).select(key).distinct()), key, "left_semi")
+
+
 def skip_known_rows(batch: DataFrame, staged: DataFrame, key: str = "uniq_id",
                     batch_rows: int | None = None) -> DataFrame:
     """Batch rows whose ``key`` is NULL or not yet staged; repeats within the batch stay.

@@ -1,13 +1,11 @@
 """End-to-end jobs: daily increment, catch-up backfill with restart, and their reports.
 
-A daily run for business date ``ds`` stages the three increments of ``ds``,
-adds unseen members (non-NULL keys) to the dimensions, overwrites the sales
-fact with the signed sales of ``ds`` and overwrites the retention mart, which
-is refused when an item has no parent in the item dimension.
-
-A backfill runs the initial load once and then one daily run per date.  Each
-finished step is recorded in a journal table, so a backfill started again
-after a stop skips what is done and resumes at the first unfinished step; a
+A run over a range of business dates stages the increments of all of them, adds unseen members (non-NULL keys) to the
+dimensions as daily refreshes would, and overwrites the sales fact with the signed sales of the last date and the
+retention mart, which is refused when an item has no parent in the item dimension.  A daily run is a range of one
+date; a longer range takes the same few Spark jobs and ends alike.
+
+Each finished step of each date is recorded in a journal, so a run started again after a stop skips what is done; a
 step interrupted half-way is itself repeatable.
 """
 
@@ -16,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,59 +127,48 @@ def write_retention(wh: Warehouse, retention: DataFrame) -> int:
     return wh.overwrite("mart/f_customer_retention", staged)
 
 
-def dimension_sources(staged: DataFrame, ds: dt.date, refreshed_before: bool) -> DataFrame:
-    """Staged order rows that can hold members the dimensions lack.
+def _range_steps(journal: Journal, steps: dict[str, Callable[[list[dt.date]], dict[dt.date, int]]],
+                 days: list[dt.date], stop_after: tuple[str, str] | None) -> None:
+    """Run independent steps as concurrent Spark jobs, each for all dates from its first unfinished one on."""
+    def run(step: str) -> None:
+        todo = [day for day in days if (day.isoformat(), step) not in journal.done]
+        if todo:
+            for day, rows in steps[step](days[days.index(todo[0]):]).items():
+                if day in todo:
+                    journal.record(day.isoformat(), step, rows)
 
-    After a completed refresh the dimensions hold every non-NULL key staged so
-    far, and a daily run only removes rows or adds the batch's rows; so a key
-    new to the dimensions, and every row carrying it, came in batch ``ds``.
-    The refresh then reads only that batch's partitions instead of the whole
-    staged history.  The first refresh of a warehouse reads everything.
-    """
-    if refreshed_before:
-        return staged.where(F.col("batch_date") == F.lit(ds))
-    return staged
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for finished in [pool.submit(run, step) for step in steps]:
+            finished.result()
+    if stop_after is not None and stop_after[1] in steps and stop_after[0] == days[-1].isoformat():
+        raise StopRequested(f"stopped after {stop_after[1]} of {stop_after[0]}")
 
 
-def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date, journal: Journal,
-              calendar_start: dt.date = CALENDAR_START, calendar_end: dt.date = CALENDAR_END,
-              keep_history: bool = False, stop_after: tuple[str, str] | None = None,
-              build_marts: bool = True) -> None:
-    """One daily increment for ``ds``; finished steps are skipped.
+def first_seen(orders: DataFrame, days: list[dt.date], loaded: set[dt.date]) -> DataFrame:
+    """Orders ever staged with ``ds``: which of the loads of ``days`` was the first to leave them in staging.
 
-    Without ``build_marts`` only staging and dimensions are brought up to date, for days whose fact and
-    retention tables the next day would overwrite unread.
+    Earlier rows count for the first load, unless it or an earlier one removed them.
     """
-    key = ds.isoformat()
-    _steps_together(journal, key, [
-        (f"stage_{source}", lambda s=source: ST.stage_increment(wh, spark, tables_dir, s, ds))
-        for source in ("user_order_log", "user_activity_log", "customer_research")
-    ], stop_after)
-    # Staging of the day is done: one read (and one file listing) of the staged
-    # order log serves every later step of the day.
-    staged = ST.read_staged(wh, "user_order_log")
-    refreshed_before = any(step in ("d_city", "d_item", "d_customer") and run != key and run != INITIAL_KEY
-                           for run, step in journal.done)
-    _steps_together(journal, key, [
-        (dimension, lambda d=dimension: PD.add_members(wh, dimension_sources(staged, ds, refreshed_before), d,
-                                                       sql_not_in=False))
-        for dimension in ("d_city", "d_item", "d_customer")
-    ], stop_after)
+    seen = F.greatest(F.coalesce("batch_date", F.lit(days[0])), F.lit(days[0]))
+    removed = ST.superseded(loaded) & (F.col("event_date") <= seen)
+    return orders.where(~removed & (seen <= F.lit(days[-1]))).withColumn("ds", seen)
 
-    if not build_marts:
-        return
+
+def build_marts(wh: Warehouse, ds: dt.date, journal: Journal, keep_history: bool = False,
+                stop_after: tuple[str, str] | None = None) -> None:
+    """Overwrite the sales fact and the retention mart with those of ``ds``, from staging as its load left it."""
+    key = ds.isoformat()
+    staged = ST.read_staged(wh, "user_order_log", as_of=ds)
 
     def sales() -> int:
-        calendar = S.d_calendar(spark, calendar_start, calendar_end)
-        day = staged.where(F.col("event_date") == F.lit(ds))
-        return wh.overwrite("mart/f_sales", S.f_sales(day, calendar, ds))
+        calendar = S.d_calendar(wh.spark, CALENDAR_START, CALENDAR_END)
+        return wh.overwrite("mart/f_sales", S.f_sales(staged.where(F.col("event_date") == F.lit(ds)), calendar, ds))
 
     _step(journal, key, "f_sales", sales, stop_after)
 
     def retention() -> int:
-        orders = staged
         sales_rows = journal.done.get((key, "f_sales"))
-        rows = write_retention(wh, R.f_customer_retention(orders, wh.read("mart/f_sales"), ds, sales_rows))
+        rows = write_retention(wh, R.f_customer_retention(staged, wh.read("mart/f_sales"), ds, sales_rows))
         if keep_history:
             history = wh.read("mart/f_customer_retention").select(F.lit(ds).alias("ds"), "*")
             history.write.mode("overwrite").parquet(f"{wh.path('mart/retention_history')}/ds={key}")
@@ -189,14 +177,41 @@ def daily_run(spark: SparkSession, tables_dir: str, wh: Warehouse, ds: dt.date,
     _step(journal, key, "f_customer_retention", retention, stop_after)
 
 
+def run_days(spark: SparkSession, tables_dir: str, wh: Warehouse, days: list[dt.date], journal: Journal,
+             keep_history: bool = False, stop_after: tuple[str, str] | None = None) -> None:
+    """The daily increments of ``days``, in order and without gaps; finished steps are skipped.
+
+    The tables end as after one run per day.  The fact and retention tables are built for the last day alone, as each
+    day overwrites them, unless every day's retention is kept.
+    """
+    if stop_after is not None:
+        days = [day for day in days if day.isoformat() <= stop_after[0]]
+    _range_steps(journal, {
+        f"stage_{source}": lambda todo, s=source: ST.stage_batches(wh, s, read_table(spark, tables_dir, s), todo)
+        for source in DAILY_SOURCES
+    }, days, stop_after)
+
+    def refresh(dimension: str, todo: list[dt.date]) -> dict[dt.date, int]:
+        orders = ST.read_all_staged(wh, "user_order_log")
+        if any(step == dimension and run < todo[0].isoformat() for run, step in journal.done):
+            # The last refresh saw all that was staged before, so new keys came in these days' increments.
+            orders = orders.where(F.col("batch_date") >= F.lit(todo[0]))
+        loaded = ST.loaded_days(wh, "user_order_log")
+        return PD.add_members_by_day(wh, first_seen(orders, todo, loaded), dimension, todo)
+
+    _range_steps(journal, {dimension: lambda todo, d=dimension: refresh(d, todo)
+                           for dimension in ("d_city", "d_item", "d_customer")}, days, stop_after)
+    for day in days if keep_history else days[-1:]:
+        build_marts(wh, day, journal, keep_history, stop_after)
+
+
 def backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, start: dt.date, end: dt.date,
              seed_dimensions: bool = True, keep_history: bool = False,
              stop_after: tuple[str, str] | None = None) -> Journal:
-    """Initial load, then one daily run per date from ``start`` to ``end`` in order.
+    """Initial load, then the daily increments from ``start`` to ``end``.
 
     Safe to call again on the same warehouse: finished steps are skipped, so a
     stopped backfill resumes where it stopped and a finished one changes nothing.
-    The fact and retention tables are built for ``end`` alone unless history is kept.
     """
     journal = Journal(wh)
     initial = []
@@ -206,9 +221,7 @@ def backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, start: dt.date
     initial += [(f"load_{s}", lambda s=s: ST.initial_load(spark, tables_dir, wh, (s,), replace=True)[s])
                 for s in ("user_order_log", "user_activity_log", "customer_research", "price_log")]
     _steps_together(journal, INITIAL_KEY, initial, stop_after)
-    for ds in _days(start, end):
-        daily_run(spark, tables_dir, wh, ds, journal, keep_history=keep_history, stop_after=stop_after,
-                  build_marts=keep_history or ds == end)
+    run_days(spark, tables_dir, wh, _days(start, end), journal, keep_history, stop_after)
     return journal
 
 
@@ -226,20 +239,21 @@ def catch_up_from_csv(spark: SparkSession, landing: str, wh: Warehouse, start: d
             wh, s, csv_scan(spark, f"{landing}/full/{s}.csv", SOURCE_COLUMNS[s], multi_line=True), replace=True))
         for source in ST.STAGED
     ], None)
-    refused, again = [], False
+    refused, landed = [], {}
     for ds in _days(start, end):
         try:
-            batches = {s: increment_scan(spark, landing, s, ds, SOURCE_COLUMNS[s], multi_line=True)
-                       for s in DAILY_SOURCES}
+            landed[ds] = {s: increment_scan(spark, landing, s, ds, SOURCE_COLUMNS[s], multi_line=True)
+                          .withColumn("batch_date", F.lit(ds)) for s in DAILY_SOURCES}
         except FileNotFoundError:
             refused.append(ds)
-            continue
-        again = again or any((ds.isoformat(), f"stage_{s}") not in journal.done for s in DAILY_SOURCES)
-        if again:
-            for source in DAILY_SOURCES:
-                journal.done.pop((ds.isoformat(), f"stage_{source}"), None)
-        _steps_together(journal, ds.isoformat(), [
-            (f"stage_{s}", lambda s=s: ST.stage_batch(wh, s, batches[s], ds)) for s in DAILY_SOURCES], None)
+
+    def stage(source: str, todo: list[dt.date]) -> dict[dt.date, int]:
+        batches = reduce(DataFrame.unionByName, [landed[ds][source] for ds in todo])
+        return ST.stage_batches(wh, source, batches, todo)
+
+    if landed:
+        _range_steps(journal, {f"stage_{s}": lambda todo, s=s: stage(s, todo) for s in DAILY_SOURCES},
+                     list(landed), None)
     wh.overwrite(REFUSED_DAYS, spark.createDataFrame([(ds,) for ds in refused], "batch_date date"))
     return refused
 
@@ -304,9 +318,8 @@ def _staged_through(spark: SparkSession, tables_dir: str, source: str, start: dt
     journal = Journal(wh)
     _step(journal, INITIAL_KEY, f"load_{source}",
           lambda: ST.initial_load(spark, tables_dir, wh, (source,), replace=True)[source], None)
-    for day in _days(start, ds):
-        _step(journal, day.isoformat(), f"stage_{source}",
-              lambda d=day: ST.stage_increment(wh, spark, tables_dir, source, d), None)
+    _range_steps(journal, {f"stage_{source}": lambda days: ST.stage_batches(
+        wh, source, read_table(spark, tables_dir, source), days)}, _days(start, ds), None)
     return wh
 
 

@@ -51,14 +51,14 @@ def refresh_days(wh: Warehouse, days: set[dt.date | None]) -> None:
     wh.overwrite_partitions(ROLLUP, rows, ["event_date"])
     for day in days - {r["event_date"] for r in rows.select("event_date").distinct().collect()}:
         empty = wh.spark.createDataFrame([], rows.drop("event_date").schema)
-        empty.write.mode("overwrite").parquet(f"{wh.path(ROLLUP)}/{ST.day_folder(day)}")
+        empty.write.mode("overwrite").parquet(f"{wh.path(ROLLUP)}/{ST.partition_folder('event_date', day)}")
 
 
-def stage_orders_with_rollup(wh: Warehouse, batch: DataFrame, ds: dt.date) -> int:
-    """Stage one day's orders and bring the summary of every event day that this changes up to date."""
-    before = ST.days_of_batch(ST.read_staged(wh, ORDERS), ds)
-    rows = ST.stage_log_batch(wh, ORDERS, batch, ds)
-    refresh_days(wh, before | ST.days_of_batch(ST.read_staged(wh, ORDERS), ds) | {ds})
+def stage_orders_with_rollup(wh: Warehouse, batches: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
+    """Stage the orders of some days and bring the summary of every event day that this changes up to date."""
+    before = ST.days_of_batches(ST.read_all_staged(wh, ORDERS), days)
+    rows = ST.stage_log_batches(wh, ORDERS, batches, days)
+    refresh_days(wh, before | ST.days_of_batches(ST.read_all_staged(wh, ORDERS), days) | set(days))
     return rows
 
 
@@ -79,9 +79,7 @@ def run_retention_daily_rollup(spark: SparkSession, tables_dir: str, start: dt.d
     ST.initial_load(spark, tables_dir, wh, (ORDERS,), replace=True)
     wh.overwrite(ROLLUP, daily_rollup(ST.read_staged(wh, ORDERS)), ["event_date"])
     orders = read_table(spark, tables_dir, ORDERS)
-    for i in range((end - start).days + 1):
-        ds = start + dt.timedelta(days=i)
-        stage_orders_with_rollup(wh, ST.source_batch(orders, ds), ds)
+    stage_orders_with_rollup(wh, orders, [start + dt.timedelta(days=i) for i in range((end - start).days + 1)])
     wh.overwrite("mart/f_customer_retention", retention_from_rollup(read_rollup(wh), end))
     return read_rollup(wh).select("customer_id", "item_id", "event_date", "staged_rows", "order_events",
                                   "refund_events", "signed_amount", "last_order")

@@ -40,6 +40,21 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return bool(p.getFileSystem(conf).exists(p))
 
+    def marks(self, name: str) -> set[str]:
+        """Names of the marks set on a table; replacing the whole table takes them away with its files."""
+        fs, folder = self._marks_of(name)
+        return {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+    def mark(self, name: str, marks: list[str]) -> None:
+        """Remember something about a table's content in empty files beside it, which cost no job."""
+        fs, folder = self._marks_of(name)
+        for mark in marks:
+            fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, mark), True).close()
+
+    def _marks_of(self, name: str):
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_marks")
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; a table never written reads as empty when a schema is given."""
         if schema is not None:

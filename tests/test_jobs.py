@@ -69,10 +69,10 @@ def test_rollup_keeps_step_with_staging_and_gives_the_same_retention(backfilled,
     afresh = rollup.daily_rollup(staging.read_staged(staged, "user_order_log")).select(ours.columns)
     assert _rows(ours) == _rows(afresh)
     assert _rows(wh.read("mart/f_customer_retention")) == normalized(final)
-    batch = staging.source_batch(spark.read.parquet(f"{folder}/user_order_log.parquet"), END)
-    rollup.stage_orders_with_rollup(wh, batch, END)
+    orders = spark.read.parquet(f"{folder}/user_order_log.parquet")
+    rollup.stage_orders_with_rollup(wh, orders, [END])
     assert _rows(rollup.read_rollup(wh).select(ours.columns)) == _rows(afresh)
-    rollup.stage_orders_with_rollup(wh, batch.limit(0), END)
+    rollup.stage_orders_with_rollup(wh, orders.limit(0), [END])
     left = rollup.daily_rollup(staging.read_staged(wh, "user_order_log")).select(ours.columns)
     assert _rows(rollup.read_rollup(wh).select(ours.columns)) == _rows(left)
 
