@@ -107,11 +107,27 @@ def best_fit(histogram: dict[int, int], capacity: int) -> Counter:
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of piece lengths with the number of sequences of each; together they hold every piece once."""
-    left = {length: n for length, n in histogram.items() if n > 0}
-    # Patterns that leave more room than this only serve what is left over in the end.
-    least = capacity - capacity // 64
-    patterns = [p for p in length_patterns(list(left), capacity) if sum(p) >= least]
+    """Patterns of piece lengths with the number of sequences of each; together they hold every piece once.
+
+    Patterns that leave little room are fitted first, which needs the fewest sequences when lengths are many.  With few
+    lengths, using them up can leave others without partners; then looser patterns are tried too, or none.
+    """
+    histogram = {length: n for length, n in histogram.items() if n > 0}
+    fewest = -(-sum(length * n for length, n in histogram.items()) // capacity)
+    patterns = length_patterns(list(histogram), capacity)
+    best: Counter | None = None
+    for least in (capacity - capacity // 64, capacity - capacity // 8, capacity + 1):
+        plan = _fitted([p for p in patterns if sum(p) >= least], histogram, capacity)
+        if best is None or sum(plan.values()) < sum(best.values()):
+            best = plan
+        if sum(best.values()) <= fewest * 1.001:
+            break
+    return sorted(best.items(), reverse=True)
+
+
+def _fitted(patterns: list[tuple[int, ...]], histogram: dict[int, int], capacity: int) -> Counter:
+    """Sequences of the given patterns as often as they fit the histogram, and of what is left over."""
+    left = dict(histogram)
     planned: Counter = Counter()
     for pattern, repeats in zip(patterns, fit_repeats(patterns, left) if patterns else []):
         use = Counter(pattern)
@@ -120,7 +136,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple
             planned[pattern] += n
             for length, k in use.items():
                 left[length] -= n * k
-    return sorted((planned + best_fit(left, capacity)).items(), reverse=True)
+    return planned + best_fit(left, capacity)
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
@@ -169,7 +185,11 @@ def pack(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0
     as often as they come.  ``definition`` is a ``tokenizers`` file's text whose tokens ignore white space.
     """
     cut = stored(pieces(docs, definition, capacity, end_id, id_col, text_col), "pieces")
-    salted = cut.withColumn("salt", F.pmod(F.xxhash64("doc", "piece", "ids_crc32"), F.lit(RANK_SALTS)).cast("int"))
+    # A piece that fills a sequence needs no partners and stays where it is.
+    alone = cut.where(F.col("length") == capacity).select(
+        F.col("doc").alias(id_col), "piece", "start", "length", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"), "ids", "ids_crc32")
+    salted = cut.where(F.col("length") < capacity).withColumn("salt", F.pmod(F.xxhash64("doc", "piece", "ids_crc32"), F.lit(RANK_SALTS)).cast("int"))
     counts = sorted((r["length"], r["salt"], r["count"]) for r in salted.groupBy("length", "salt").count().collect())
     histogram: Counter = Counter()
     first_rank = np.zeros((capacity + 1, RANK_SALTS), dtype=np.int64)
@@ -191,4 +211,4 @@ def pack(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0
     return (salted.withColumn("rank", F.row_number().over(order))
             .withColumn("at", place("length", "salt", "rank"))
             .select(F.col("doc").alias(id_col), "piece", "start", "length", "at.sequence_id", "at.offset", "ids",
-                    "ids_crc32"))
+                    "ids_crc32").unionByName(alone))

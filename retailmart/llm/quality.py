@@ -87,17 +87,21 @@ def _telling_features(words: list[set[str]], wanted: list[int], max_features: in
     return {f: i for i, f in enumerate(sorted(strength, key=lambda f: (-strength[f], f))[:max_features])}
 
 
-def fit(texts: list[str | None], wanted: list[int], max_features: int = 3000, min_documents: int = 4,
+def fit(texts: list[str | None], wanted: list[int], **settings) -> DocumentModel:
+    """Fit a logistic model to texts; see :func:`fit_described`."""
+    return fit_described([_words_and_shape(t) for t in texts], wanted, **settings)
+
+
+def fit_described(found: list[tuple[set[str], np.ndarray]], wanted: list[int], max_features: int = 3000, min_documents: int = 4,
         rounds: int = 150, penalty: float = 1e-4) -> DocumentModel:
-    """Fit a logistic model by full-batch gradient steps; classes weigh as they come."""
-    found = [_words_and_shape(t) for t in texts]
+    """Fit a logistic model to texts' words and shapes by full-batch gradient steps; classes weigh as they come."""
     words = _telling_features([own for own, _ in found], wanted, max_features, min_documents)
     shapes = np.array([shape for _, shape in found])
     center, scale = shapes.mean(axis=0), shapes.std(axis=0) + 1e-3
     shapes = (shapes - center) / scale
     unfitted = DocumentModel(words, np.zeros(0), center, scale, 0.0, 0.0)
     known = [unfitted.known(own) for own, _ in found]
-    row = np.repeat(np.arange(len(texts)), [len(k) for k in known])
+    row = np.repeat(np.arange(len(found)), [len(k) for k in known])
     column = np.fromiter((i for k in known for i in k), dtype=np.int64)
     y = np.array(wanted, dtype=float)
     mean = min(max(y.mean(), 1e-3), 1 - 1e-3)
@@ -115,22 +119,27 @@ def fit(texts: list[str | None], wanted: list[int], max_features: int = 3000, mi
 
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  wanted_col: str = "wanted", sample_rows: int = 5000, max_chars: int = 20_000) -> DocumentModel:
+                  wanted_col: str = "wanted", sample_rows: int = 5000) -> DocumentModel:
     """Fit on at most ``sample_rows`` labelled documents, those whose ids come first by hash.
 
-    ``labels`` has ``id_col`` and ``wanted_col`` (0 or 1).  Only labelled texts of up to ``max_chars``
-    characters are drawn, which bounds what the driver holds; scoring reads all texts whole.  Without
-    labelled documents every text gets even odds.
+    ``labels`` has ``id_col`` and ``wanted_col`` (0 or 1).  Tasks read the drawn texts whole and hand on their
+    distinct words, so the driver never holds a long text.  Without labelled documents every text gets even odds.
     """
     drawn = (labels.where(F.col(wanted_col).isNotNull() & F.col(id_col).isNotNull())
              .groupBy(id_col).agg(F.min(wanted_col).alias("_wanted"))
              .orderBy(F.xxhash64(id_col), id_col).limit(sample_rows))
-    texts = docs.select(id_col, F.col(text_col).alias("_text")).where(F.length("_text") <= max_chars)
-    rows = texts.join(F.broadcast(drawn), id_col).select("_text", "_wanted").limit(sample_rows).collect()
+
+    @F.pandas_udf("words array<string>, shape array<double>")
+    def describe(texts: pd.Series) -> pd.DataFrame:
+        found = [_words_and_shape(t) for t in texts]
+        return pd.DataFrame({"words": [sorted(words) for words, _ in found], "shape": [shape for _, shape in found]})
+
+    texts = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(drawn), id_col).limit(sample_rows)
+    rows = texts.select("_wanted", describe("_text").alias("_found")).select("_wanted", "_found.*").collect()
     if not rows:
         return DocumentModel({}, np.zeros(SHAPES), np.zeros(SHAPES), np.ones(SHAPES), 0.0, 0.0)
-    rows.sort(key=lambda r: (r["_text"], r["_wanted"]))
-    return fit([r["_text"] for r in rows], [r["_wanted"] for r in rows])
+    rows.sort(key=lambda r: (r["shape"], r["words"], r["_wanted"]))
+    return fit_described([(set(r["words"]), np.array(r["shape"])) for r in rows], [r["_wanted"] for r in rows])
 
 
 def _prior_strength(groups: DataFrame, mean: str) -> float:
@@ -178,9 +187,10 @@ def score(docs: DataFrame, model: DocumentModel, host_col: str = "source", path_
                           ((F.col("good") + host_prior * overall) / (F.col("n") + host_prior)).alias("above"))
     sites = paths.join(shrunk, F.col("_host").eqNullSafe(F.col("_of")))
     path_prior = _prior_strength(sites, "above")
+    sites = sites.withColumnsRenamed({"n": "_n", "good": "_good", "above": "_above"})
     own = F.col("document_probability")
     host_rate = (F.col("_host_good") - own + host_prior * overall) / (F.col("_host_n") - 1 + host_prior)
-    path_rate = (F.col("good") - own + path_prior * F.col("host_rate")) / (F.col("n") - 1 + path_prior)
+    path_rate = (F.col("_good") - own + path_prior * F.col("host_rate")) / (F.col("_n") - 1 + path_prior)
     odds = F.col("_odds") + F.log(F.col("path_rate") / (1 - F.col("path_rate"))) - math.log(overall / (1 - overall))
     judged = (rows.join(sites, F.col(host_col).eqNullSafe(F.col("_host")) & F.col(path_col).eqNullSafe(F.col("_path")))
               .withColumn("host_rate", _inside(host_rate)).withColumn("path_rate", _inside(path_rate))

@@ -39,7 +39,8 @@ class PieceTokenizer(dict):
       space touches other white space are encoded whole, as runs of white space form tokens of their own.
     * ``spaces="dropped"``: white space only separates words, and case is ignored (CLIP style).
 
-    Punctuation never shares a token with the letters before it in either, so words are remembered without.
+    Punctuation never shares a token with the letters before it in either, so words are remembered without, unless
+    normalising them gives marks that are no letters.
     Words of letters alone pass normalising and splitting unchanged and go straight to the model.
     The memory is bounded: it is emptied when it holds ``REMEMBERED_PIECES`` pieces, and long ones are not kept.
     """
@@ -66,7 +67,7 @@ class PieceTokenizer(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(MARKS)
-        if word != piece and word.isalpha():
+        if word != piece and word.isalpha() and (self.attached or _lowers_alike(word)):
             ids = self[word] + self._mark(piece[len(word):])
         elif piece.isalpha() and (self.attached or _lowers_alike(piece)):
             lower = piece if self.attached else piece.lower()

@@ -131,11 +131,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     its file is left out, as nothing vouches for it.  Files must be uncompressed.
     """
     chunks = stored(_pieces(spark, folder).mapInPandas(_candidates, CANDIDATES), "warc-candidates")
-    # Splits know only their own bytes: where each begins is the sum of those before it.
-    splits = chunks.groupBy("file", "block").agg(F.sum(F.col("size") + len(MAGIC)).alias("bytes"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    begins = splits.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("begin"))
-    placed = chunks.join(begins, ["file", "block"]).withColumn("offset", F.col("begin") + F.col("at") - len(MAGIC))
+    placed = _placed(chunks)
     records = reachable(placed.where("length is not null").withColumn(
         "successor", F.col("offset") + len(MAGIC) + F.col("body_at") + F.col("length") + len(RECORD_END)))
     columns = ["file", "offset", *HEADERS, "payload_bytes", "payload_digest"]
@@ -143,7 +139,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     cut = records.where("payload_bytes is null")
     if cut.isEmpty():
         return whole
-    return whole.unionByName(_joined_payloads(spark, folder, cut, begins).select(columns))
+    return whole.unionByName(_joined_payloads(spark, folder, cut).select(columns))
+
+
+def _placed(chunks: DataFrame) -> DataFrame:
+    """Chunks with the place of their magic in the file, as ``offset``.
+
+    Splits know only their own bytes: where each begins is the sum of those before it.  Two reads may split files
+    differently, so ``chunks`` must be a stored table of a single read.
+    """
+    splits = chunks.groupBy("file", "block").agg(F.sum(F.col("size") + len(MAGIC)).alias("bytes"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begins = splits.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("begin"))
+    return (chunks.join(begins, ["file", "block"])
+            .withColumn("offset", F.col("begin") + F.col("at") - len(MAGIC)).drop("begin"))
 
 
 def reachable(candidates: DataFrame) -> DataFrame:
@@ -172,12 +181,12 @@ def reachable(candidates: DataFrame) -> DataFrame:
     return runs.join(reached, ["file", "run"]).where("offset >= entry").drop("entry", "run")
 
 
-def _joined_payloads(spark: SparkSession, folder: str, cut: DataFrame, begins: DataFrame) -> DataFrame:
-    """Records whose payload holds the magic, with its size and digest: their chunks are read again and joined."""
+def _joined_payloads(spark: SparkSession, folder: str, cut: DataFrame) -> DataFrame:
+    """Records whose payload holds the magic, with its size and digest: their files are read again, chunks joined."""
 
     def number(batches):
         for file, block, at, chunk in _numbered(batches):
-            yield pd.DataFrame({"file": [file], "block": [block], "at": [at], "chunk": [chunk]})
+            yield pd.DataFrame({"file": [file], "block": [block], "at": [at], "size": [len(chunk)], "chunk": [chunk]})
 
     @F.pandas_udf("payload_bytes long, payload_digest string")
     def digest(chunks: pd.Series) -> pd.DataFrame:
@@ -189,9 +198,10 @@ def _joined_payloads(spark: SparkSession, folder: str, cut: DataFrame, begins: D
         return pd.DataFrame({"payload_bytes": [len(p) for p in payloads],
                              "payload_digest": [base64.b32encode(hashlib.sha1(p).digest()).decode() for p in payloads]})
 
-    chunks = _pieces(spark, folder).mapInPandas(number, "file string, block long, at long, chunk binary")
-    placed = chunks.join(begins, ["file", "block"]).withColumn("place", F.col("begin") + F.col("at") - len(MAGIC))
-    records = cut.drop("payload_bytes", "payload_digest", "block", "at", "begin", "size")
+    chunks = _pieces(spark, folder).mapInPandas(number, "file string, block long, at long, size long, chunk binary")
+    chunks = stored(chunks.join(cut.select("file").distinct(), "file", "left_semi"), "warc-chunks")
+    placed = _placed(chunks).withColumnRenamed("offset", "place")
+    records = cut.drop("payload_bytes", "payload_digest", "block", "at", "size")
     # A record's chunks: file and offset range join them, by megabytes so that the join is on equal keys.
     step = 1 << 20
     spread = records.withColumn("mb", F.explode(F.sequence(F.floor(F.col("offset") / step),

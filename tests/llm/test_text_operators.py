@@ -95,6 +95,24 @@ def test_archives_read_back_with_records_inside_payloads(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_records_are_whole_when_files_are_split_otherwise_meanwhile(spark, tmp_path, monkeypatch):
+    """Payloads that hold a record's beginning are read again, here by other splits than the first time."""
+    rows = [(i, "u", f"page {i} " + "WARC/1.1\r\n text " * (i % 3) * 20) for i in range(200)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), str(tmp_path / "a"))
+    size, join = spark.conf.get("spark.sql.files.maxPartitionBytes"), warc._joined_payloads
+
+    def join_with_other_splits(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        return join(*args)
+
+    monkeypatch.setattr(warc, "_joined_payloads", join_with_other_splits)
+    try:
+        got = {r.record_id: r.payload_digest for r in warc.read_archives(spark, str(tmp_path / "a")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == {f"<urn:page:{i}>": base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for i, _, t in rows}
+
+
 def test_damaged_payloads_show_in_their_digests(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "copied"), (2, "u", "copied"), (3, "u", "whole")],
                                   "page_id long, url string, html string").coalesce(1)
@@ -134,3 +152,41 @@ def test_site_rates_shrink_sparse_sites(spark):
     assert quality.score(docs.limit(0), model).count() == 0
     no_labels = spark.createDataFrame([], "doc_id long, wanted int")
     assert quality.fit_on_sample(docs, no_labels).log_odds("any text") == 0
+
+
+def test_site_rates_match_brute_force_beside_clashing_columns(spark):
+    """Posterior rates of hosts and paths, recomputed from the documents' own probabilities."""
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["a.org", "a.org", "b.org", None]), rng.choice(["/x", "/y", None]),
+             "good plain words " * rng.randint(0, 3) + "junk! " * rng.randint(0, 3), i, "n", 0.5) for i in range(150)]
+    rows[7] = (*rows[7][:3], None, *rows[7][4:])
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, n long, good string, above double")
+    labels = spark.createDataFrame([(r[0], int("good" in (r[3] or ""))) for r in rows[:80]], "doc_id long, wanted int")
+    judged = quality.score(docs, quality.fit_on_sample(docs, labels)).collect()
+    assert {r.doc_id: (r.n, r.good, r.above) for r in judged} == {r[0]: r[4:] for r in rows}
+    p = {r.doc_id: r.document_probability for r in judged}
+    overall = sum(p.values()) / len(p)
+
+    def strength(groups):
+        """``groups``: documents, their summed probabilities, and the rate above."""
+        spread = sum((g / n - m) ** 2 for n, g, m in groups) / len(groups)
+        single = sum(m * (1 - m) for _, _, m in groups) / len(groups)
+        chance = sum(m * (1 - m) / n for n, _, m in groups) / len(groups)
+        return min(max(single / max(spread - chance, 1e-4) - 1, 1.0), 1e4)
+
+    def summed(key):
+        groups = {}
+        for r in judged:
+            n, good = groups.get(key(r), (0, 0.0))
+            groups[key(r)] = n + 1, good + p[r.doc_id]
+        return groups
+
+    hosts, paths = summed(lambda r: r.source), summed(lambda r: (r.source, r.lang))
+    k = strength([(n, g, overall) for n, g in hosts.values()])
+    shrunk = {h: (g + k * overall) / (n + k) for h, (n, g) in hosts.items()}
+    j = strength([(n, g, shrunk[h]) for (h, _), (n, g) in paths.items()])
+    for r in judged:
+        (n, g), (m, f) = hosts[r.source], paths[r.source, r.lang]
+        host = min(max((g - p[r.doc_id] + k * overall) / (n - 1 + k), 1e-3), 1 - 1e-3)
+        path = min(max((f - p[r.doc_id] + j * host) / (m - 1 + j), 1e-3), 1 - 1e-3)
+        assert abs(r.host_rate - host) < 1e-9 and abs(r.path_rate - path) < 1e-9

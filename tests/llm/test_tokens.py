@@ -11,7 +11,8 @@ from retailmart.llm import packing, tokens
 FOLDER = os.environ["TOKENIZER_DIR"]
 KINDS = {"byte_bpe_50k.json": "attached", "word_bpe_49k.json": "dropped"}
 PARTS = st.sampled_from([" ", "  ", "\n", " \n", "\u00a0", "\x1c", "a", "Abc", "abc,", "ÉAU!!", "ab***", "a-b", "it's", "1 2", "12", "...", "É", "e\u0301",
-                         "\u0301", "Σ", "ΟΔΟΣ.", "İ", "中文", "<|endoftext|>", "<|startoftext|>", "<|", "🙂", "\x00"])
+                         "\u0301", "Σ", "ΟΔΟΣ.", "İ", "中文", "<|endoftext|>", "<|startoftext|>", "<|", "🙂", "\x00",
+                         "\u09b9\u09df,", "\u0958.", "\u0929\u0931!"])
 
 
 @pytest.mark.parametrize("name", KINDS)
