@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice, pairwise
 
@@ -21,11 +21,15 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from retailmart.llm.tokens import MARKS, SPACE_BESIDE_SPACE
+
 # Contractions, words, numbers, other characters, and white space, each with the space before it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEVEL_BITS = 6
-NEW_AT_ONCE = 300_000
-REMEMBERED_BYTES = 120 << 20
+NEW_AT_ONCE = 150_000
+REMEMBERED_BYTES = 150 << 20
+REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 48
 BYTES_BESIDE_TEXT = 200  # what Python needs for a remembered piece besides its characters and ids
 
 
@@ -42,12 +46,12 @@ class RankQueue:
         while len(self.levels[-1]) > 1:
             self.levels.append([0] * ((len(self.levels[-1]) >> LEVEL_BITS) + 1))
 
-    def push(self, rank: int, place: int) -> None:
-        places = self.places.get(rank)
-        if places is not None:
-            places.append(place)
+    def push(self, rank: int, places: Iterable[int]) -> None:
+        known = self.places.get(rank)
+        if known is not None:
+            known.extend(places)
             return
-        self.places[rank] = [place]
+        self.places[rank] = list(places)
         for level in self.levels:
             bit, rank = 1 << (rank & 63), rank >> LEVEL_BITS
             used = level[rank]
@@ -80,6 +84,32 @@ class PieceNumbers(dict):
         return number
 
 
+class WordNumbers(dict):
+    """The numbers, packed, of the pieces of a space and the word after it.
+
+    In words of letters, and such with punctuation behind, the pieces are plain to see.
+    """
+
+    def __init__(self, numbers: PieceNumbers, pieces: Callable[[str], list[str]]):
+        super().__init__()
+        self.numbers, self.pieces = numbers, pieces
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
+            own = self.pieces(" " + word)
+        elif letters == word:
+            own = [" " + word]
+        else:
+            own = [" " + letters, word[len(letters):]]
+        found = array("I", [self.numbers[piece] for piece in own]).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class BytePairEncoder:
     """Encodes texts by the ranks of byte strings; what pieces were encoded to is remembered, within a bound.
 
@@ -95,7 +125,8 @@ class BytePairEncoder:
         # Letters and numbers that tiktoken's tables do not know yet are other characters to it.
         self.newer = _newer_characters()
         self.as_other = dict.fromkeys(map(ord, self.newer), "\ufffd")
-        self.numbers, self.encoded, self.held = PieceNumbers(), [], 0
+        self.by_words = pattern == SPLIT_PATTERN
+        self._forget()
         halves = [(ranks[token[:i]] * (self.size + 1) + ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         # The last entry is beyond any pair, so that every search ends at one.
@@ -104,6 +135,22 @@ class BytePairEncoder:
         self.rising = True
         self.in_order = self._tokens_merge_in_order() if in_order is None else in_order
 
+    def _forget(self) -> None:
+        self.numbers, self.encoded, self.held = PieceNumbers(), [], 0
+        self.words = WordNumbers(self.numbers, self.pieces)
+
+    def _numbered(self, text: str) -> memoryview:
+        """Numbers of a text's pieces.
+
+        ``SPLIT_PATTERN`` never joins what stands before a single space to what follows it, so words are looked up
+        without splitting the text by the pattern, unless a space touches other white space.
+        """
+        if not self.by_words or SPACE_BESIDE_SPACE.search(text):
+            return memoryview(array("I", map(self.numbers.__getitem__, self.pieces(text))))
+        first, *words = text.split(" ")
+        begin = array("I", map(self.numbers.__getitem__, self.pieces(first))).tobytes()
+        return memoryview(b"".join([begin, *map(self.words.__getitem__, words)])).cast("I")
+
     def pieces(self, text: str) -> list[str]:
         """The parts of a text that are merged by themselves."""
         if text.isascii() or self.newer.isdisjoint(text):
@@ -129,8 +176,10 @@ class BytePairEncoder:
         union = np.append(self._union(ids[:-1], ids[1:]), -1)
         queue = RankQueue(self.size)
         places = np.flatnonzero(union >= 0)
-        for rank, place in zip(union[places].tolist(), places.tolist()):
-            queue.push(rank, place)
+        places = places[np.argsort(union[places], kind="stable")]
+        ranks, begins = np.unique(union[places], return_index=True)
+        for rank, own in zip(ranks.tolist(), np.split(places, begins[1:])):
+            queue.push(rank, own.tolist())
         while (lowest := queue.pop()) is not None:
             rank, waiting = lowest
             at = np.array(sorted(set(waiting)) if len(waiting) > 1 else waiting)
@@ -147,10 +196,11 @@ class BytePairEncoder:
             pairs = np.concatenate([before[at], at])
             found = self._union(ids[pairs], ids[after[pairs]])
             union[pairs] = found
+            joined = found >= 0
+            found, pairs = found[joined], pairs[joined]
+            self.rising = self.rising and not (found < rank).any()
             for new, pair in zip(found.tolist(), pairs.tolist()):
-                if new >= 0:
-                    queue.push(new, pair)
-                    self.rising &= new > rank
+                queue.push(new, (pair,))
         left = np.flatnonzero((ids >= 0) & (ids < self.size))
         packed, ends = ids[left].astype("<u4").tobytes(), (4 * np.searchsorted(left, gaps)).tolist()
         return [packed[a:b] for a, b in zip(ends, ends[1:])]
@@ -180,17 +230,17 @@ class BytePairEncoder:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each whole text as packed unsigned 32-bit numbers, little-endian."""
-        waiting: list[array] = []
+        waiting: list[memoryview] = []
 
         def ready() -> Iterator[bytes]:
             self._learn()
             yield from (b"".join(map(self.encoded.__getitem__, numbers)) for numbers in waiting)
             waiting.clear()
             if self.held > REMEMBERED_BYTES:
-                self.numbers, self.encoded, self.held = PieceNumbers(), [], 0
+                self._forget()
 
         for text in texts:
-            waiting.append(array("I", map(self.numbers.__getitem__, self.pieces(text))))
+            waiting.append(self._numbered(text))
             if len(self.numbers) - len(self.encoded) >= NEW_AT_ONCE:
                 yield from ready()
         yield from ready()
