@@ -119,8 +119,14 @@ class BytePairEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, in_order: bool | None = None):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.size = max(ranks.values()) + 1
+        # All tokens' bytes in a row, where each begins, and how long it is.
+        spelled = [b""] * self.size
+        for token, rank in ranks.items():
+            spelled[rank] = token
+        self.letters = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+        self.lengths = np.array([len(token) for token in spelled])
+        self.begins = np.cumsum(self.lengths) - self.lengths
         self.split = regex.compile(pattern)
         # Letters and numbers that tiktoken's tables do not know yet are other characters to it.
         self.newer = _newer_characters()
@@ -247,7 +253,12 @@ class BytePairEncoder:
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for; a text's own bytes if they came from :meth:`encode`."""
-        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
+        tokens = np.frombuffer(ids, dtype="<u4")
+        lengths = self.lengths[tokens]
+        shift = self.begins[tokens] - (np.cumsum(lengths) - lengths)  # from a byte's place in the text to its letter's
+        places = np.repeat(shift, lengths)
+        places += np.arange(len(places))
+        return self.letters[places].tobytes()
 
 
 @lru_cache(maxsize=1)
