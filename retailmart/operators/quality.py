@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailmart.functions.expressions import timestamp_at
 from retailmart.schemas import DQ_CHECKS_RESULTS_COLUMNS, conform_schema
@@ -148,3 +149,31 @@ def full_extract_arrival_check(listing: DataFrame, spark: SparkSession, tables:
     return joined.select("table_name", F.lit("file_sensor").alias("dq_check_name"),
                          F.lit(None).cast("bigint").alias("observed"),
                          outcome(F.coalesce(F.col("arrived"), F.lit(False))).alias("dq_check_result"))
+
+
+def _spelled(value: Column, kind: T.DataType) -> Column:
+    """A value as text; a time shows six digits of its fraction, or none if that is zero."""
+    if isinstance(kind, T.TimestampNTZType):
+        whole = F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+        return F.when(F.date_trunc("second", value) == value, whole).otherwise(
+            F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return value.cast("string")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its type, rows, NULLs, different values, and the smallest and largest value as text.
+
+    Values compare by the column's type, text by code point.  Types are named ``bigint``, ``decimal``, ``date``,
+    ``timestamp`` or ``string``.
+    """
+    profiles = []
+    for field in df.schema:
+        column = df[f"`{field.name}`"]
+        profiles.append(F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.typeName().removesuffix("_ntz").replace("long", "bigint")).alias("column_type"),
+            F.count(F.lit(1)).alias("rows"), F.count_if(column.isNull()).alias("nulls"),
+            F.count_distinct(column).alias("distinct_values"),
+            _spelled(F.min(column), field.dataType).alias("smallest"),
+            _spelled(F.max(column), field.dataType).alias("largest")))
+    return df.agg(F.array(*profiles).alias("found")).select(F.inline("found"))

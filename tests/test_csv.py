@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from retailmart.operators.quality import column_profile
 from retailmart.plans.jobs import catch_up_from_csv
 from retailmart.plans.staging import read_staged
 from retailmart.schemas import SOURCE_COLUMNS
@@ -110,3 +111,22 @@ def test_an_incomplete_day_is_refused_and_caught_up_later(spark, tmp_path):
     land(f"batch_date={first}", "customer_research_inc")
     assert catch_up_from_csv(spark, str(landing), wh, first, second) == []
     assert staged() == [("a", first), ("b", second), ("late", first)]
+
+
+def test_scan_without_a_schema_is_typed(spark, tmp_path):
+    # Made-up extract files in two layouts; one value in the last row decides the type of "code".
+    (tmp_path / "a").mkdir()
+    (tmp_path / "b").mkdir()
+    (tmp_path / "a" / "x.csv").write_text('n,amount,day,at,code,none\n10,1.5,2024-01-02,2024-01-02 10:00:00,1,\n'
+                                          '9,-20,,2024-01-02 10:00:00.25,"",\n')
+    (tmp_path / "b" / "y.csv").write_text("code,huge,n\n1x,1234567890123456789012345678901234567890.5,\n")
+    df = csv_scan(spark, str(tmp_path))
+    assert dict(df.dtypes) == {"n": "bigint", "amount": "decimal(38,1)", "day": "date",
+                               "at": "timestamp_ntz", "code": "string", "none": "string", "huge": "string"}
+    rows = {r.n: r for r in df.collect()}
+    assert rows[10].amount == D("1.5") and rows[9].amount == D("-20.0") and rows[9].code is None
+    assert rows[9].at == dt.datetime(2024, 1, 2, 10, 0, 0, 250000) and rows[None].code == "1x"
+    profile = {r.column_name: tuple(r)[1:] for r in column_profile(df).collect()}
+    assert profile["n"] == ("bigint", 3, 1, 2, "9", "10")
+    assert profile["at"] == ("timestamp", 3, 1, 2, "2024-01-02 10:00:00", "2024-01-02 10:00:00.250000")
+    assert profile["none"] == ("string", 3, 3, 0, None, None)
