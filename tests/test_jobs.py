@@ -131,3 +131,13 @@ def test_a_load_that_fails_is_not_doubled_by_the_next_run(spark, tmp_path, monke
     jobs.backfill(spark, folder, clean, START, START)
     for source in staging.STAGED:
         assert _rows(staging.read_staged(wh, source)) == _rows(staging.read_staged(clean, source))
+
+
+def test_an_item_without_a_parent_leaves_the_retention_mart_as_it_was(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.overwrite("mart/d_item", spark.createDataFrame([(1, "known")], "item_id int, item_name string"))
+    known = spark.createDataFrame([(1, 10)], "item_id int, new_customers_count bigint")
+    jobs.write_retention(wh, known)
+    with pytest.raises(jobs.ForeignKeyViolation, match="7"):
+        jobs.write_retention(wh, known.union(spark.createDataFrame([(7, 3)], known.schema)))
+    assert _rows(wh.read("mart/f_customer_retention")) == _rows(known)
