@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retailmart.llm.tokens import MARKS, SPACE_BESIDE_SPACE
+from retailmart.llm.tokens import MARKS
 
 # Contractions, words, numbers, other characters, and white space, each with the space before it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -87,7 +87,8 @@ class PieceNumbers(dict):
 class WordNumbers(dict):
     """The numbers, packed, of the pieces of a space and the word after it.
 
-    In words of letters, and such with punctuation behind, the pieces are plain to see.
+    In words of letters, and such with punctuation behind, the pieces are plain to see.  A word that begins or ends with
+    white space has none of its own (KeyError): they depend on what stands around it.
     """
 
     def __init__(self, numbers: PieceNumbers, pieces: Callable[[str], list[str]]):
@@ -95,6 +96,8 @@ class WordNumbers(dict):
         self.numbers, self.pieces = numbers, pieces
 
     def __missing__(self, word: str) -> bytes:
+        if word.strip() != word or not word:
+            raise KeyError(word)
         letters = word.rstrip(MARKS)
         if not letters.isalpha():
             own = self.pieces(" " + word)
@@ -151,11 +154,15 @@ class BytePairEncoder:
         ``SPLIT_PATTERN`` never joins what stands before a single space to what follows it, so words are looked up
         without splitting the text by the pattern, unless a space touches other white space.
         """
-        if not self.by_words or SPACE_BESIDE_SPACE.search(text):
-            return memoryview(array("I", map(self.numbers.__getitem__, self.pieces(text))))
         first, *words = text.split(" ")
-        begin = array("I", map(self.numbers.__getitem__, self.pieces(first))).tobytes()
-        return memoryview(b"".join([begin, *map(self.words.__getitem__, words)])).cast("I")
+        if self.by_words and first.rstrip() == first:
+            try:
+                after = b"".join(map(self.words.__getitem__, words))
+                begin = array("I", map(self.numbers.__getitem__, self.pieces(first))).tobytes()
+                return memoryview(begin + after).cast("I")
+            except KeyError:
+                pass
+        return memoryview(array("I", map(self.numbers.__getitem__, self.pieces(text))))
 
     def pieces(self, text: str) -> list[str]:
         """The parts of a text that are merged by themselves."""
