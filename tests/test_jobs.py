@@ -1,7 +1,6 @@
 """Daily staging, dimension growth and retention of a backfill, against a brute-force rendering of the rules."""
 
 import datetime as dt
-import uuid
 
 import pytest
 
