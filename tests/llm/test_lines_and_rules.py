@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from retailmart.llm import lines, rules
 
 
@@ -31,8 +33,9 @@ def brute_delete(docs, min_words):
     return out
 
 
-def test_repeated_runs_match_brute_force(spark):
-    rng = random.Random(11)
+@pytest.mark.parametrize("min_words", [6, 17])
+def test_repeated_runs_match_brute_force(spark, min_words):
+    rng = random.Random(min_words)
     pool = [" ".join(rng.choice("abcdef") for _ in range(rng.choice([1, 2, 3, 5]))) for _ in range(14)] + ["", "  "]
     docs = []
     for i in range(60):
@@ -41,8 +44,8 @@ def test_repeated_runs_match_brute_force(spark):
             text += "\n" + "\n".join(rng.choice(docs)[1].split("\n")[1:6])
         docs.append((i, text))
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    got = {r.doc_id: r.text for r in lines.delete_repeated_runs(df, min_words=6).collect()}
-    expected = brute_delete(docs, 6)
+    got = {r.doc_id: r.text for r in lines.delete_repeated_runs(df, min_words=min_words).collect()}
+    expected = brute_delete(docs, min_words)
     assert [got[i] for i in range(60)] == expected
     assert expected != [t for _, t in docs]
 
