@@ -1,17 +1,19 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
 Documents and items are compared as words of ASCII letters (in lower case), digits and all characters beyond
-ASCII.  The automaton holds every window of ten consecutive words of the items, so one pass over a document's
-normalised text finds all of them; hits are mapped back to character spans of the original text.
+ASCII.  The benchmark's words are numbered, and the automaton reads one number per word, so it stays small: it holds
+every window of ten consecutive words of the items, and one pass over a document's words finds all of them.  Hits are
+mapped back to character spans of the original text.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,52 +31,60 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(NORMAL_BYTE).split()
 
 
-def windows(text: str | None, size: int) -> set[bytes]:
+def windows(text: str | None, size: int) -> Iterator[list[bytes]]:
     """Every run of ``size`` words of an item; all its words if it has fewer, nothing if it has none."""
     ws = words(text)
-    return {b" ".join(ws[i:i + size]) for i in range(max(len(ws) - size + 1, 1))} if ws else set()
+    return (ws[i:i + size] for i in range(max(len(ws) - size + 1, 1) if ws else 0))
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, block_bytes: int):
-    """The items' windows with the ids of the items that hold them, in blocks of about ``block_bytes``."""
-    block, used = {}, 0
-    for row in benchmark.select(F.col(id_col).cast("long"), text_col).toLocalIterator():
-        for window in windows(row[1], size):
-            if window not in block:
-                block[window] = set()
-                used += len(window)
-            block[window].add(row[0])
-        if used >= block_bytes:
-            yield block
-            block, used = {}, 0
-    yield block
+# Each numbered word is one character, from this one to the last that exists; other words are blanks.
+FIRST_NUMBER = 0xE000
+UNKNOWN = " "
+
+
+class Numbers(dict):
+    """The characters that stand for the words of a block."""
+
+    def __missing__(self, word: bytes) -> str:
+        return UNKNOWN
+
+
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, block_words: int):
+    """Numbered words, and the items' windows with the ids of the items that hold them, in bounded blocks."""
+    numbers, found = Numbers(), {}
+    for item, text in benchmark.select(F.col(id_col).cast("long"), text_col).toLocalIterator():
+        for window in windows(text, size):
+            if len(found) * size >= block_words or FIRST_NUMBER + len(numbers) + size > sys.maxunicode:
+                yield numbers, found
+                numbers, found = Numbers(), {}
+            key = "".join([numbers.setdefault(w, chr(FIRST_NUMBER + len(numbers))) for w in window])
+            items = found.setdefault(key, [])
+            if not items or items[-1] != item:
+                items.append(item)
+    yield numbers, found
 
 
 @lru_cache(maxsize=1)
-def _automaton(broadcast_block) -> ahocorasick.Automaton:
+def _automaton(broadcast_block) -> tuple[Numbers, ahocorasick.Automaton]:
+    numbers, found = broadcast_block.value
     automaton = ahocorasick.Automaton()
-    for window, items in broadcast_block.value.items():
-        # Latin-1 shows each byte as one character; a space on either side keeps matches to whole words.
-        automaton.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, sorted(items, key=str)))
+    for window, items in found.items():
+        automaton.add_word(window, (len(window), items))
     if len(automaton):
         automaton.make_automaton()
-    return automaton
+    return numbers, automaton
 
 
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], list]:
+def scan(text: str | None, numbers: Numbers, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], list]:
     """Number of words, merged ranges of hit words (first and last, from 0), and ids of the items found."""
     ws = words(text)
     if not ws or not len(automaton):
         return len(ws), [], []
-    normal = b" " + b" ".join(ws) + b" "
-    ranges, items, spaces = [], set(), None
-    for end, (size, found) in automaton.iter(normal.decode("latin-1")):
-        if spaces is None:
-            spaces = np.flatnonzero(np.frombuffer(normal, dtype=np.uint8) == 32)
-        last = int(np.searchsorted(spaces, end)) - 1
+    ranges, found = [], set()
+    for last, (size, items) in automaton.iter("".join(map(numbers.__getitem__, ws))):
         ranges.append((last - size + 1, last))
-        items.update(found)
-    return len(ws), merged(ranges), sorted(items, key=str)
+        found.update(items)
+    return len(ws), merged(ranges), sorted(found, key=str)
 
 
 def _scanner(block):
@@ -82,8 +92,8 @@ def _scanner(block):
 
     @F.pandas_udf(FOUND)
     def scan_block(texts: pd.Series) -> pd.DataFrame:
-        automaton = _automaton(block)
-        rows = [scan(t, automaton) for t in texts]
+        numbers, automaton = _automaton(block)
+        rows = [scan(t, numbers, automaton) for t in texts]
         return pd.DataFrame({"n_words": [r[0] for r in rows],
                              "ranges": [[{"first": a, "last": b} for a, b in r[1]] for r in rows],
                              "items": [r[2] for r in rows]})
@@ -110,22 +120,23 @@ def spans(text: str, ranges) -> list[tuple[int, int]]:
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                             item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10,
-                            block_bytes: int = 4 << 20) -> DataFrame:
+                            block_words: int = 4 << 20) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside a benchmark passage), ``item_ids`` and ``hit_spans``.
 
     ``hit_spans`` are start and end characters in the original text.  A null text has no words.  Items that
     repeat an id count once; an item without an id marks words but is not listed.  Columns of these names that
     are already there are replaced.
 
-    The benchmark's windows are sent to the tasks in blocks of about ``block_bytes``, so memory stays bounded
-    for any benchmark.  One block holds several hundred items; each further block scans the texts again.
+    The benchmark's windows are sent to the tasks in blocks of about ``block_words`` words, counting each window's
+    own, so memory stays bounded for any benchmark.  One block holds some 400,000 windows, more than benchmarks of
+    15,000 questions have; each further block scans the texts again.
     """
     kept = docs.drop("n_words", "n_hit", "item_ids", "hit_spans", "_found")
     columns = kept.columns
     found = None
-    for block in _blocks(benchmark, item_id_col, item_text_col, window, block_bytes):
-        if found is not None and not block:
-            break
+    for block in _blocks(benchmark, item_id_col, item_text_col, window, block_words):
+        if found is not None:
+            kept = stored(found, "scanned")  # so that no task holds two blocks
         kept = kept.withColumn("_new", _scanner(docs.sparkSession.sparkContext.broadcast(block))(F.col(text_col)))
         if found is None:
             found = kept.withColumnRenamed("_new", "_found")
@@ -133,9 +144,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
             found = kept.withColumn("_found", F.struct(
                 F.col("_new.n_words").alias("n_words"), F.concat("_found.ranges", "_new.ranges").alias("ranges"),
                 F.concat("_found.items", "_new.items").alias("items"))).drop("_new")
-        kept = found
-        if len(block) and sum(map(len, block)) >= block_bytes:
-            kept = stored(found, "scanned")
 
     @F.pandas_udf("n_hit long, hit_spans array<struct<start:long,end:long>>")
     def locate(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -145,7 +153,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
                                            for t, h in zip(texts, hits)]})
 
     hit_text = F.when(F.size("_found.ranges") > 0, F.col(text_col))
-    located = kept.withColumn("_at", locate(hit_text, F.col("_found.ranges")))
+    located = found.withColumn("_at", locate(hit_text, F.col("_found.ranges")))
     items = F.filter(F.array_distinct("_found.items"), lambda x: x.isNotNull())
     return located.select(*columns, "_found.n_words", "_at.n_hit", items.alias("item_ids"), "_at.hit_spans")
 

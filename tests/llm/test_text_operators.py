@@ -37,10 +37,10 @@ def test_benchmark_passages_match_brute_force(spark):
         texts.append(" ".join(rng.choice("abcdeé") for _ in range(rng.choice([0, 5, 40]))) + ". " + item.upper().replace("É", "é")[rng.choice([0, 0, 3]):] + " end")
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_hit int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block_bytes in (4 << 20, 200):
-        got = {r.doc_id: r for r in decontaminate.find_benchmark_passages(docs, benchmark, block_bytes=block_bytes).collect()}
+    for block_words in (4 << 20, 200):
+        got = {r.doc_id: r for r in decontaminate.find_benchmark_passages(docs, benchmark, block_words=block_words).collect()}
         for i, t in enumerate(texts):
-            assert (got[i].n_words, got[i].n_hit, set(got[i].item_ids)) == brute_hits(t, items), (t, block_bytes)
+            assert (got[i].n_words, got[i].n_hit, set(got[i].item_ids)) == brute_hits(t, items), (t, block_words)
             marked = sum(len(WORD.findall(lower(t[s.start:s.end]))) for s in got[i].hit_spans)
             assert marked == got[i].n_hit
     clean = decontaminate.without_benchmark_passages(docs, benchmark)
@@ -49,6 +49,18 @@ def test_benchmark_passages_match_brute_force(spark):
     assert decontaminate.find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_large_benchmark_takes_one_automaton(spark):
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(30_000)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=36))) for i in range(15_000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    blocks = list(decontaminate._blocks(benchmark, "item_id", "text", 10, 4 << 20))
+    assert len(blocks) == 1 and len(blocks[0][1]) == 15_000 * 27
+    docs = spark.createDataFrame([(i, f"before {items[i][1]} after") for i in (0, 7_000, 14_999)], "doc_id long, text string")
+    found = decontaminate.find_benchmark_passages(docs, benchmark).collect()
+    assert [(r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in found] == [(i, 38, 36, [i]) for i in (0, 7_000, 14_999)]
+
+
 def test_chats_read_back_as_written(spark):
     definition = tokens.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     # Made-up turns, some with the markers' own strings.
