@@ -1,15 +1,14 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
 Documents and items are compared as words of ASCII letters (in lower case), digits and all characters beyond
-ASCII.  The benchmark's words are numbered, and the automaton reads one number per word, so it stays small: it holds
-every window of ten consecutive words of the items, and one pass over a document's words finds all of them.  Hits are
-mapped back to character spans of the original text.
+ASCII.  The automaton reads numbers instead of the benchmark's words, so it stays small: it holds every window of ten
+consecutive words of the items, and one pass over a document's words finds all of them.  Hits are mapped back to
+character spans of the original text.
 """
 
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,27 +36,23 @@ def windows(text: str | None, size: int) -> Iterator[list[bytes]]:
     return (ws[i:i + size] for i in range(max(len(ws) - size + 1, 1) if ws else 0))
 
 
-# Each numbered word is one character, from this one to the last that exists; other words are blanks.
-FIRST_NUMBER = 0xE000
-UNKNOWN = " "
+UNKNOWN = "  "  # stands for all words that the benchmark lacks
 
 
-class Numbers(dict):
-    """The characters that stand for the words of a block."""
-
-    def __missing__(self, word: bytes) -> str:
-        return UNKNOWN
+def number(n: int) -> str:
+    """A word's number as two letters: the automaton's states then have few successors to search through."""
+    return chr(0x100 + n % 128) + chr(0x1000 + n // 128)
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, block_words: int):
     """Numbered words, and the items' windows with the ids of the items that hold them, in bounded blocks."""
-    numbers, found = Numbers(), {}
+    numbers, found = {}, {}
     for item, text in benchmark.select(F.col(id_col).cast("long"), text_col).toLocalIterator():
         for window in windows(text, size):
-            if len(found) * size >= block_words or FIRST_NUMBER + len(numbers) + size > sys.maxunicode:
+            if len(found) * size >= block_words:
                 yield numbers, found
-                numbers, found = Numbers(), {}
-            key = "".join([numbers.setdefault(w, chr(FIRST_NUMBER + len(numbers))) for w in window])
+                numbers, found = {}, {}
+            key = "".join([numbers.setdefault(w, number(len(numbers))) for w in window])
             items = found.setdefault(key, [])
             if not items or items[-1] != item:
                 items.append(item)
@@ -65,24 +60,26 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, block_w
 
 
 @lru_cache(maxsize=1)
-def _automaton(broadcast_block) -> tuple[Numbers, ahocorasick.Automaton]:
+def _automaton(broadcast_block) -> tuple[dict[bytes, str], ahocorasick.Automaton]:
     numbers, found = broadcast_block.value
     automaton = ahocorasick.Automaton()
     for window, items in found.items():
-        automaton.add_word(window, (len(window), items))
+        automaton.add_word(window, (len(window) // 2, items))
     if len(automaton):
         automaton.make_automaton()
     return numbers, automaton
 
 
-def scan(text: str | None, numbers: Numbers, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], list]:
+def scan(text: str | None, numbers: dict[bytes, str],
+         automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], list]:
     """Number of words, merged ranges of hit words (first and last, from 0), and ids of the items found."""
     ws = words(text)
     if not ws or not len(automaton):
         return len(ws), [], []
     ranges, found = [], set()
-    for last, (size, items) in automaton.iter("".join(map(numbers.__getitem__, ws))):
-        ranges.append((last - size + 1, last))
+    known = numbers.get
+    for end, (size, items) in automaton.iter("".join([known(w, UNKNOWN) for w in ws])):
+        ranges.append((end // 2 - size + 1, end // 2))
         found.update(items)
     return len(ws), merged(ranges), sorted(found, key=str)
 
