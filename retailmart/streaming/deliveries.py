@@ -8,15 +8,17 @@ stream restarts where it left off.
 Deliveries may come in any number of files, and Spark decides which files
 share a micro-batch.  So a micro-batch only writes its own candidates: for each
 key the first rows it holds in delivery order (full extract, then batch date,
-then source id).  Which candidate is first of all is decided when the result
-is read.  The result therefore does not depend on how files are grouped or in
-which order they arrive, and no micro-batch reads earlier output again.
+then source id).  Which candidate is first of all is decided afterwards: for
+orders once at the end of a run, else when the result is read.  The result
+therefore does not depend on how files are grouped or in which order they
+arrive, and no micro-batch reads earlier output again.
 ``foreachBatch`` writes into a partition named after the micro-batch id, so a
 micro-batch replayed after a failure overwrites its own partition.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,18 +77,54 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def stage_order_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
-                       files_per_batch: int | None = None) -> None:
-    """Stage the order deliveries, for :func:`staged_order_stream` and :func:`daily_sales_totals` to read."""
+                       files_per_batch: int | None = None, settle: bool = True) -> None:
+    """Stage the order deliveries, for :func:`staged_order_stream` and :func:`daily_sales_totals` to read.
+
+    With ``settle`` the run ends by :func:`settle_orders`.  Frequent small runs can leave that to a later one.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         _write_epoch(wh, STAGED_ORDERS, first_deliveries(batch), epoch_id)
 
     run_to_end(delivery_stream(spark, landing, ORDER_DELIVERY_SCHEMA, files_per_batch), handle, checkpoint)
+    if settle:
+        settle_orders(wh)
+
+
+SETTLED_ORDERS = "stream/settled_orders"
+
+
+def _settled_and_new(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The orders last settled, and the candidates that later micro-batches wrote."""
+    last = max(wh.marks(SETTLED_ORDERS), key=_last_epoch, default="-1.none")
+    staged = wh.read(STAGED_ORDERS, STAGED_ORDERS_SCHEMA)
+    return (wh.read(f"{SETTLED_ORDERS}/{last}", STAGED_ORDERS_SCHEMA),
+            staged.where(F.col(EPOCH) > _last_epoch(last)))
+
+
+def _last_epoch(folder: str) -> int:
+    return int(folder.split(".")[0])
+
+
+def settle_orders(wh: Warehouse) -> None:
+    """Decide which delivery of each order counts so far, so that readers need not.
+
+    Every call that finds new deliveries writes the orders into a new folder, and readers move there once it is
+    complete.  Older folders stay for those still reading them.
+    """
+    settled, new = _settled_and_new(wh)
+    newest = new.agg(F.max(EPOCH)).first()[0]
+    if newest is not None:
+        folder = f"{newest}.{uuid.uuid4().hex[:12]}"
+        first_deliveries(settled.unionByName(new)).write.parquet(wh.path(f"{SETTLED_ORDERS}/{folder}"))
+        wh.mark(SETTLED_ORDERS, [folder])
 
 
 def staged_order_stream(wh: Warehouse) -> DataFrame:
     """Each order event delivered so far once, as its first delivery had it."""
-    return first_deliveries(wh.read(STAGED_ORDERS, STAGED_ORDERS_SCHEMA)).drop("id", EPOCH)
+    settled, new = _settled_and_new(wh)
+    orders = settled if new.isEmpty() else first_deliveries(settled.unionByName(new))
+    return orders.drop("id", EPOCH)
 
 
 def daily_sales_totals(wh: Warehouse) -> DataFrame:

@@ -41,9 +41,10 @@ def _deliver(spark, landing, rows, name):
 def test_results_do_not_depend_on_files_or_their_order(spark, tmp_path, order, files_per_batch):
     landing, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh"))
     rows = [r for d in DELIVERIES for r in d]
-    for name, part in (("first", order[:3]), ("rest", order[3:])):  # the streams stop and restart in between
+    # The streams stop and restart in between.  With small micro-batches, the last run leaves its orders unsettled.
+    for name, part, settle in (("first", order[:3], True), ("rest", order[3:], files_per_batch is None)):
         _deliver(spark, landing, [rows[i] for i in part], name)
-        DL.stage_order_stream(spark, landing, wh, str(tmp_path / "ckpt-staging"), files_per_batch)
+        DL.stage_order_stream(spark, landing, wh, str(tmp_path / "ckpt-staging"), files_per_batch, settle)
         DL.grow_item_members(spark, landing, wh, str(tmp_path / "ckpt-items"), files_per_batch)
 
     staged = sorted((r.uniq_id or "", str(r.payment_amount)) for r in DL.staged_order_stream(wh).collect())
@@ -60,6 +61,22 @@ def test_results_do_not_depend_on_files_or_their_order(spark, tmp_path, order, f
     assert members == [(10, "tea", None), (20, "mug", dt.date(2026, 12, 18)), (30, "pot", dt.date(2026, 12, 19))]
 
 
+def test_settled_orders_are_read_without_a_shuffle(spark, tmp_path):
+    landing, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh"))
+
+    def run(settle):
+        DL.stage_order_stream(spark, landing, wh, str(tmp_path / "ckpt"), settle=settle)
+        orders = DL.staged_order_stream(wh)
+        return orders.count(), "Exchange" in orders._jdf.queryExecution().executedPlan().toString()
+
+    _deliver(spark, landing, DELIVERIES[1], "late")
+    assert run(settle=False) == (2, True)
+    _deliver(spark, landing, DELIVERIES[0], "early")  # holds the delivery of "a" that counts
+    assert run(settle=True) == (3, False)
+    assert run(settle=True) == (3, False)
+    assert len(wh.marks(DL.SETTLED_ORDERS)) == 1  # nothing new, nothing written
+
+
 def test_null_counts_per_delivered_batch(spark, tmp_path):
     landing, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh"))
     for i, rows in enumerate(DELIVERIES):
