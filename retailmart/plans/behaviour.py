@@ -1,4 +1,4 @@
-"""What customers do over time: weekly cohorts, the action before each order, and the names items carried."""
+"""What customers do over time: weekly cohorts, the action before each order, prices paid, and the names items carried."""
 
 from __future__ import annotations
 
@@ -70,6 +70,34 @@ def orders_by_last_action(orders: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def orders_off_price(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per item name, the orders paid below and above its listed prices, and the money missed by those below.
+
+    Names are compared in lower case without outer spaces.  Orders of an item that agree in quantity and payment
+    are counted first, so a best-seller meets its prices in few rows.  A name without a listed price has nothing
+    to compare with, which shows as NULL.
+    """
+    name = F.lower(F.trim("item_name")).alias("item_name")
+    listed = prices.where("item_name is not null and price > 0").groupBy(name).agg(
+        F.min("price").cast("decimal(14,2)").alias("lowest_price"),
+        F.max("price").cast("decimal(14,2)").alias("highest_price"))
+    sold = first_deliveries(orders).where("item_name is not null and payment_amount is not null and quantity > 0")
+    payments = sold.groupBy(name, "quantity", "payment_amount").agg(F.count(F.lit(1)).alias("times"))
+    missed = F.col("quantity") * F.col("lowest_price") - F.col("payment_amount")
+    excess = F.col("payment_amount") - F.col("quantity") * F.col("highest_price")
+    has_price = F.col("lowest_price").isNotNull()
+
+    def total(value, condition):
+        return F.sum(F.when(condition, value).when(has_price, 0))
+
+    return payments.join(listed, "item_name", "left").groupBy("item_name", "lowest_price", "highest_price").agg(
+        F.sum("times").alias("orders"),
+        total(F.col("times"), missed > 0).alias("below_list"),
+        total(F.col("times"), excess > 0).alias("above_list"),
+        total((missed * F.col("times")).cast("decimal(24,2)"), missed > 0).cast("decimal(24,2)").alias("shortfall"),
+    )
+
+
 def item_name_history(orders: DataFrame) -> DataFrame:
     """Every name an item has carried, with the time from which and until which it did.
 
@@ -98,6 +126,10 @@ def run_orders_by_last_action(spark: SparkSession, tables_dir: str) -> DataFrame
                                  read_table(spark, tables_dir, "user_activity_log"))
 
 
+def run_orders_off_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders_off_price(read_table(spark, tables_dir, "user_order_log"), read_table(spark, tables_dir, "price_log"))
+
+
 def run_item_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_name_history(read_table(spark, tables_dir, "user_order_log"))
 
@@ -133,6 +165,30 @@ WHERE o.customer_id IS NOT NULL AND o.date_time IS NOT NULL
 GROUP BY action
 """
 
+ORDERS_OFF_PRICE_SQL = """
+WITH o AS (
+    SELECT lower(trim(item_name, ' ')) AS item_name, quantity, payment_amount FROM (
+        SELECT * FROM user_order_log
+        QUALIFY row_number() OVER (PARTITION BY uniq_id, CASE WHEN uniq_id IS NULL THEN id END
+                                   ORDER BY batch_date NULLS FIRST, id) = 1)
+    WHERE item_name IS NOT NULL AND payment_amount IS NOT NULL AND quantity > 0
+), p AS (
+    SELECT lower(trim(item_name, ' ')) AS item_name, CAST(min(price) AS DECIMAL(14,2)) AS lowest_price,
+           CAST(max(price) AS DECIMAL(14,2)) AS highest_price
+    FROM price_log WHERE item_name IS NOT NULL AND price > 0 GROUP BY 1
+)
+SELECT item_name, any_value(lowest_price) AS lowest_price, any_value(highest_price) AS highest_price,
+       count(*) AS orders,
+       CASE WHEN any_value(lowest_price) IS NOT NULL
+            THEN count(*) FILTER (payment_amount < quantity * lowest_price) END AS below_list,
+       CASE WHEN any_value(lowest_price) IS NOT NULL
+            THEN count(*) FILTER (payment_amount > quantity * highest_price) END AS above_list,
+       CAST(CASE WHEN any_value(lowest_price) IS NOT NULL
+            THEN coalesce(sum(quantity * lowest_price - payment_amount)
+                          FILTER (payment_amount < quantity * lowest_price), 0) END AS DECIMAL(24,2)) AS shortfall
+FROM o LEFT JOIN p USING (item_name) GROUP BY item_name
+"""
+
 ITEM_NAME_HISTORY_SQL = """
 WITH m AS (
     SELECT item_id, date_time, lower(trim(max_by(item_name, id), ' ')) AS item_name FROM user_order_log
