@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,16 +165,18 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: its type, rows, NULLs, different values, and the smallest and largest value as text.
 
     Values compare by the column's type, text by code point.  Types are named ``bigint``, ``decimal``, ``date``,
-    ``timestamp`` or ``string``.
+    ``timestamp`` or ``string``.  Every column is read on its own, so ``df`` should be a stored table.
     """
     profiles = []
     for field in df.schema:
-        column = df[f"`{field.name}`"]
-        profiles.append(F.struct(
+        # A column on its own is grouped as narrow rows; counting all columns' values at once copies each row per column.
+        values = df.groupBy(df[f"`{field.name}`"].alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        profiles.append(values.agg(
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.typeName().removesuffix("_ntz").replace("long", "bigint")).alias("column_type"),
-            F.count(F.lit(1)).alias("rows"), F.count_if(column.isNull()).alias("nulls"),
-            F.count_distinct(column).alias("distinct_values"),
-            _spelled(F.min(column), field.dataType).alias("smallest"),
-            _spelled(F.max(column), field.dataType).alias("largest")))
-    return df.agg(F.array(*profiles).alias("found")).select(F.inline("found"))
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            _spelled(F.min("value"), field.dataType).alias("smallest"),
+            _spelled(F.max("value"), field.dataType).alias("largest")))
+    return reduce(DataFrame.unionAll, profiles)

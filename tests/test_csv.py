@@ -130,3 +130,12 @@ def test_scan_without_a_schema_is_typed(spark, tmp_path):
     assert profile["n"] == ("bigint", 3, 1, 2, "9", "10")
     assert profile["at"] == ("timestamp", 3, 1, 2, "2024-01-02 10:00:00", "2024-01-02 10:00:00.250000")
     assert profile["none"] == ("string", 3, 3, 0, None, None)
+
+
+def test_profile_groups_one_column_at_a_time(spark):
+    df = spark.createDataFrame([(1, "b", None), (1, None, None), (2, "B", None)], "n long, t string, e date")
+    profile = column_profile(df)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in profile.collect()] == [
+        ("n", "bigint", 3, 0, 2, "1", "2"), ("t", "string", 3, 1, 2, "B", "b"), ("e", "date", 3, 3, 0, None, None)]
+    assert tuple(column_profile(df.limit(0)).first()) == ("n", "bigint", 0, 0, 0, None, None)
