@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from retailmart.operators import cleaning
+from retailmart.operators.cleaning import dedup_keep_first
 from retailmart.plans import staging as ST
 from retailmart.schemas import ACTIVITY_COLUMNS
 from retailmart.sources.warehouse import Warehouse
@@ -77,3 +79,16 @@ def test_first_load_rerun_and_reload_give_the_same_rows(spark, tmp_path):
     corrected = spark.createDataFrame(fixed, SCHEMA)
     ST.reload_log_days(wh, LOG, lambda day: ST.source_batch(corrected, day), DAYS[2], DAYS[-1])
     assert staged_rows(wh) == day_by_day(fixed) != expected
+
+
+def test_full_extract_shuffles_only_rows_of_repeated_keys(spark, monkeypatch):
+    rows = [(i, f"k{i % 90}" if i % 10 else None, i) for i in range(100)] + [(99, "k9", 99)]
+    df = spark.createDataFrame(rows, "id long, uniq_id string, customer_id long").repartition(5)
+    cleaned = ST.clean_extract(df, "user_activity_log")
+    assert "LeftAnti" in cleaned._jdf.queryExecution().executedPlan().toString()
+    expected = sorted(map(tuple, dedup_keep_first(df).drop("id").collect()), key=str)
+    assert sorted(map(tuple, cleaned.collect()), key=str) == expected
+    monkeypatch.setattr(cleaning, "REPEATED_KEYS_BROADCAST", 1)
+    cleaned = ST.clean_extract(df, "user_activity_log")
+    assert "LeftAnti" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, cleaned.collect()), key=str) == expected
