@@ -213,7 +213,10 @@ class BytePairEncoder:
             found, pairs = found[joined], pairs[joined]
             self.rising = self.rising and not (found < rank).any()
             for new, pair in zip(found.tolist(), pairs.tolist()):
-                queue.push(new, (pair,))
+                if new in queue.places:
+                    queue.places[new].append(pair)
+                else:
+                    queue.push(new, (pair,))
         left = np.flatnonzero((ids >= 0) & (ids < self.size))
         packed, ends = ids[left].astype("<u4").tobytes(), (4 * np.searchsorted(left, gaps)).tolist()
         return [packed[a:b] for a, b in zip(ends, ends[1:])]
@@ -303,14 +306,17 @@ def encode_texts(texts: Column | str, definition: str, pattern: str = SPLIT_PATT
     return encode(texts)
 
 
-def decode_ids(ids: Column | str, definition: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """The bytes that packed ids stand for; null ids give no bytes."""
-
+def decoder(definition: str, pattern: str = SPLIT_PATTERN) -> Callable[[pd.Series], pd.Series]:
+    """What :func:`decode_ids` does with a batch of ids, for functions that do more with them in one go."""
     in_order = encoder(definition, pattern).in_order
 
-    @F.pandas_udf("binary")
     def decode(column: pd.Series) -> pd.Series:
         own = encoder(definition, pattern, in_order)
         return pd.Series([own.decode(i or b"") for i in column], dtype=object)
 
-    return decode(ids)
+    return decode
+
+
+def decode_ids(ids: Column | str, definition: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """The bytes that packed ids stand for; null ids give no bytes."""
+    return F.pandas_udf(decoder(definition, pattern), "binary")(ids)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,17 +134,22 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as byte-pair token ids, digested, and the digest of what the ids decode to."""
     definition = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-
-    @F.pandas_udf("string")
-    def listed_digest(column: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(",".join(map(str, memoryview(ids).cast("I"))).encode()).hexdigest()
-                          for ids in column], dtype=object)
+    decode = byte_pairs.decoder(definition)
+    # Each id as a number and a comma, filled up with zero bytes that are taken out again.
+    listed = np.array([f"{i}," for i in range(byte_pairs.encoder(definition).size)], dtype="S")
+
+    # One function for all digests: Spark would encode the texts again for each function that takes their ids.
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(column: pd.Series) -> pd.DataFrame:
+        numbers = (listed[np.frombuffer(ids, "<u4")].tobytes().translate(None, b"\0")[:-1] for ids in column)
+        return pd.DataFrame({
+            "n_tokens": column.map(len) // 4,
+            "ids_sha256": [hashlib.sha256(text).hexdigest() for text in numbers],
+            "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in decode(column)],
+        })
 
     docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", byte_pairs.encode_texts("text", definition).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          listed_digest("ids").alias("ids_sha256"),
-                          F.sha2(byte_pairs.decode_ids("ids", definition), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", digests(byte_pairs.encode_texts("text", definition)).alias("of")).select("doc_id", "of.*")
 
 
 def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:

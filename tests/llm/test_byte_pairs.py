@@ -1,11 +1,12 @@
 import os
+from hashlib import sha256
 
 import numpy as np
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from retailmart.llm import byte_pairs, tokens
+from retailmart.llm import byte_pairs, queries, tokens
 
 RANKS = tokens.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 # The last three are letters of Unicode versions that the library's tables may not have.
@@ -66,3 +67,17 @@ def test_columns_round_trip(spark):
     assert sorted((repr(r.doc_id), r.back.decode()) for r in got) == sorted((repr(i), t or "") for i, t in rows)
     assert all(r.ids is not None for r in got)
     assert docs.limit(0).select(byte_pairs.encode_texts("text", RANKS)).count() == 0
+
+def test_documents_are_encoded_once_for_all_digests(spark, tmp_path, capsys):
+    texts = ["one two", "", None, "漢字 and \\x00 12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.encoded_documents(spark, str(tmp_path))
+    expected = library(byte_pairs.parse_ranks(RANKS))
+    ids = [expected.encode_ordinary(text or "") for text in texts]
+    assert sorted(map(tuple, found.collect())) == [
+        (i, len(own), sha256(",".join(map(str, own)).encode()).hexdigest(), sha256((text or "").encode()).hexdigest())
+        for i, (text, own) in enumerate(zip(texts, ids))]
+    found.explain()
+    python_step = next(line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line)
+    assert python_step.count("encode(text") == 1
