@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from retailmart.operators import cleaning
+from retailmart.operators import cleaning, keys
 from retailmart.operators.cleaning import dedup_keep_first
 from retailmart.plans import staging as ST
 from retailmart.schemas import ACTIVITY_COLUMNS
@@ -92,3 +92,11 @@ def test_full_extract_shuffles_only_rows_of_repeated_keys(spark, monkeypatch):
     cleaned = ST.clean_extract(df, "user_activity_log")
     assert "LeftAnti" not in cleaned._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, cleaned.collect()), key=str) == expected
+
+
+def test_only_the_keys_of_a_large_batch_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(keys, "KEY_FILTER_BROADCAST_ROWS", 1)
+    known = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "uniq_id string, n int")
+    batch = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "uniq_id string")
+    found = keys.keys_among(known, batch, "uniq_id", batch.count())
+    assert sorted(map(tuple, found.collect())) == [("a", 1), ("a", 2)]
