@@ -22,7 +22,8 @@ from retailmart.llm.storage import stored
 WORD = re.compile("[0-9A-Za-z\u0080-\U0010ffff]+")
 NORMAL_BYTE = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                     for b in range(256))
-FOUND = "n_words long, ranges array<struct<first:long,last:long>>, items array<long>"
+RANGES = "array<struct<first:long,last:long>>"
+FOUND = f"n_words long, n_hit long, ranges {RANGES}, items array<long>, hit_spans array<struct<start:long,end:long>>"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -85,15 +86,22 @@ def scan(text: str | None, numbers: dict[bytes, str],
 
 
 def _scanner(block):
-    """A column function that scans texts for one broadcast block of windows."""
+    """A column function that scans texts for one broadcast block of windows and adds the ranges found before.
+
+    It also maps the hits back to the text: a second function for that would keep another Python process per task.
+    """
 
     @F.pandas_udf(FOUND)
-    def scan_block(texts: pd.Series) -> pd.DataFrame:
+    def scan_block(texts: pd.Series, before: pd.Series) -> pd.DataFrame:
         numbers, automaton = _automaton(block)
-        rows = [scan(t, numbers, automaton) for t in texts]
-        return pd.DataFrame({"n_words": [r[0] for r in rows],
-                             "ranges": [[{"first": a, "last": b} for a, b in r[1]] for r in rows],
-                             "items": [r[2] for r in rows]})
+        rows = []
+        for text, earlier in zip(texts, before):
+            n_words, ranges, items = scan(text, numbers, automaton)
+            hits = merged([*ranges, *((r["first"], r["last"]) for r in earlier)])
+            rows.append((n_words, sum(last - first + 1 for first, last in hits),
+                         [{"first": first, "last": last} for first, last in hits], items,
+                         [{"start": start, "end": end} for start, end in spans(text, hits)] if hits else []))
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "ranges", "items", "hit_spans"])
 
     return scan_block
 
@@ -128,31 +136,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
     own, so memory stays bounded for any benchmark.  One block holds some 400,000 windows, more than benchmarks of
     15,000 questions have; each further block scans the texts again.
     """
-    kept = docs.drop("n_words", "n_hit", "item_ids", "hit_spans", "_found")
-    columns = kept.columns
-    found = None
-    for block in _blocks(benchmark, item_id_col, item_text_col, window, block_words):
-        if found is not None:
-            kept = stored(found, "scanned")  # so that no task holds two blocks
-        kept = kept.withColumn("_new", _scanner(docs.sparkSession.sparkContext.broadcast(block))(F.col(text_col)))
-        if found is None:
-            found = kept.withColumnRenamed("_new", "_found")
-        else:
-            found = kept.withColumn("_found", F.struct(
-                F.col("_new.n_words").alias("n_words"), F.concat("_found.ranges", "_new.ranges").alias("ranges"),
-                F.concat("_found.items", "_new.items").alias("items"))).drop("_new")
-
-    @F.pandas_udf("n_hit long, hit_spans array<struct<start:long,end:long>>")
-    def locate(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        hits = [merged((r["first"], r["last"]) for r in rs) if t is not None else [] for t, rs in zip(texts, ranges)]
-        return pd.DataFrame({"n_hit": [sum(b - a + 1 for a, b in h) for h in hits],
-                             "hit_spans": [[{"start": a, "end": b} for a, b in spans(t, h)] if h else []
-                                           for t, h in zip(texts, hits)]})
-
-    hit_text = F.when(F.size("_found.ranges") > 0, F.col(text_col))
-    located = found.withColumn("_at", locate(hit_text, F.col("_found.ranges")))
-    items = F.filter(F.array_distinct("_found.items"), lambda x: x.isNotNull())
-    return located.select(*columns, "_found.n_words", "_at.n_hit", items.alias("item_ids"), "_at.hit_spans")
+    found = docs.drop("n_words", "n_hit", "item_ids", "hit_spans", "_found", "_items")
+    columns = found.columns
+    ranges, items = F.array().cast(RANGES), F.array().cast("array<long>")
+    for n, block in enumerate(_blocks(benchmark, item_id_col, item_text_col, window, block_words)):
+        if n:
+            found = stored(found, "scanned")  # so that no task holds two blocks
+        scan_block = _scanner(docs.sparkSession.sparkContext.broadcast(block))
+        found = (found.withColumn("_new", scan_block(F.col(text_col), ranges))
+                 .withColumn("_items", F.concat(items, "_new.items")).drop("_found").withColumnRenamed("_new", "_found"))
+        ranges, items = F.col("_found.ranges"), F.col("_items")
+    item_ids = F.filter(F.array_distinct("_items"), lambda x: x.isNotNull())
+    return found.select(*columns, "_found.n_words", "_found.n_hit", item_ids.alias("item_ids"), "_found.hit_spans")
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

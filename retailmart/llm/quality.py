@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -35,7 +36,7 @@ class DocumentModel:
     base_log_odds: float
     remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
-    def known(self, words: set[str]) -> list[int]:
+    def known(self, words: Iterable[str]) -> list[int]:
         """Numbers of the features that some of a text's words have."""
         found: set[int] = set()
         for word in words:
@@ -73,7 +74,7 @@ def _words_and_shape(text: str | None) -> tuple[set[str], np.ndarray]:
     return {w.strip(".,;:!?\"'()") for w in set((text or "").lower().split())}, shape
 
 
-def _telling_features(words: list[set[str]], wanted: list[int], max_features: int, min_documents: int) -> dict[str, int]:
+def _telling_features(words: list[Iterable[str]], wanted: list[int], max_features: int, min_documents: int) -> dict[str, int]:
     """The features whose presence goes most with one of the classes (chi-squared), numbered."""
     seen, good = Counter(), Counter()
     for own, label in zip(words, wanted):
@@ -92,7 +93,7 @@ def fit(texts: list[str | None], wanted: list[int], **settings) -> DocumentModel
     return fit_described([_words_and_shape(t) for t in texts], wanted, **settings)
 
 
-def fit_described(found: list[tuple[set[str], np.ndarray]], wanted: list[int], max_features: int = 3000, min_documents: int = 4,
+def fit_described(found: list[tuple[Iterable[str], np.ndarray]], wanted: list[int], max_features: int = 3000, min_documents: int = 4,
         rounds: int = 150, penalty: float = 1e-4) -> DocumentModel:
     """Fit a logistic model to texts' words and shapes by full-batch gradient steps; classes weigh as they come."""
     words = _telling_features([own for own, _ in found], wanted, max_features, min_documents)
@@ -123,23 +124,26 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit on at most ``sample_rows`` labelled documents, those whose ids come first by hash.
 
     ``labels`` has ``id_col`` and ``wanted_col`` (0 or 1).  Tasks read the drawn texts whole and hand on their
-    distinct words, so the driver never holds a long text.  Without labelled documents every text gets even odds.
+    distinct words, so the driver never holds a long text, and it holds each word once for all texts.  Without
+    labelled documents every text gets even odds.
     """
     drawn = (labels.where(F.col(wanted_col).isNotNull() & F.col(id_col).isNotNull())
              .groupBy(id_col).agg(F.min(wanted_col).alias("_wanted"))
              .orderBy(F.xxhash64(id_col), id_col).limit(sample_rows))
 
-    @F.pandas_udf("words array<string>, shape array<double>")
+    @F.pandas_udf("words string, shape array<double>")  # a space follows every word
     def describe(texts: pd.Series) -> pd.DataFrame:
         found = [_words_and_shape(t) for t in texts]
-        return pd.DataFrame({"words": [sorted(words) for words, _ in found], "shape": [shape for _, shape in found]})
+        return pd.DataFrame({"words": ["".join(f"{w} " for w in sorted(words)) for words, _ in found], "shape": [shape for _, shape in found]})
 
     texts = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(drawn), id_col).limit(sample_rows)
     rows = texts.select("_wanted", describe("_text").alias("_found")).select("_wanted", "_found.*").collect()
     if not rows:
         return DocumentModel({}, np.zeros(SHAPES), np.zeros(SHAPES), np.ones(SHAPES), 0.0, 0.0)
-    rows.sort(key=lambda r: (r["shape"], r["words"], r["_wanted"]))
-    return fit_described([(set(r["words"]), np.array(r["shape"])) for r in rows], [r["_wanted"] for r in rows])
+    one: dict[str, str] = {}
+    described = [(r["shape"], [one.setdefault(w, w) for w in r["words"].split(" ")[:-1]], r["_wanted"]) for r in rows]
+    described.sort()
+    return fit_described([(words, np.array(shape)) for shape, words, _ in described], [wanted for *_, wanted in described])
 
 
 def _prior_strength(groups: DataFrame, mean: str) -> float:

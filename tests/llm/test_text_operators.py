@@ -49,6 +49,25 @@ def test_benchmark_passages_match_brute_force(spark):
     assert decontaminate.find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_fitting_holds_each_word_once(spark, monkeypatch):
+    texts = ["shared words, here", "here are shared words", "...", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id long, wanted int")
+    monkeypatch.setattr(quality, "fit_described", lambda found, wanted: [words for words, _ in found])
+    found = quality.fit_on_sample(docs, labels)
+    assert sorted(map(sorted, found)) == [[], [], [""], ["are", "here", "shared", "words"], ["here", "shared", "words"]]
+    assert len({id(w) for words in found for w in words if w}) == 4
+
+
+def test_benchmark_scan_keeps_one_python_process_per_task(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Two, three")], "item_id long, text string")
+    clean = decontaminate.without_benchmark_passages(docs, benchmark)
+    for found in (decontaminate.find_benchmark_passages(docs, benchmark), clean):
+        assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in clean.collect()] == [2]
+
+
 def test_large_benchmark_takes_one_automaton(spark):
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(30_000)]
