@@ -11,9 +11,8 @@ import base64
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from retailmart.llm.storage import stored
 
@@ -23,14 +22,33 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PAGE_URN = "urn:page:"
 HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri",
            "refers_to": "warc-refers-to", "declared_digest": "warc-payload-digest"}
+COPY_WORDS = 1 << 19  # of 64 bits each, to tell which payloads may have copies
 CANDIDATES = ("file string, block long, at long, size long, body_at long, length long, payload_bytes long, "
               "payload_digest string, " + ", ".join(f"{name} string" for name in HEADERS))
 
 
-@F.pandas_udf(StringType())
-def sha1_base32(payloads: pd.Series) -> pd.Series:
-    """Upper-case base32 SHA-1, the usual digest of web archives."""
-    return pd.Series([base64.b32encode(hashlib.sha1(p).digest()).decode() for p in payloads], dtype=object)
+def base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base32, the usual form in web archives: ten digits become eight."""
+    parts = [F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
+def _with_latest(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``latest``: the largest ``page_id`` with the same ``digest``, or null if no other row has it.
+
+    Only rows that may have copies are shuffled, as payloads are large.  Every digest has a bit in a table of
+    bounded size; where no copied digest has set it, a row has no copy.
+    """
+    copied = stored(texts.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
+                    .where("copies > 1").drop("copies"), "warc-copied")
+    word = F.xxhash64("digest").bitwiseAND(F.lit(COPY_WORDS - 1)).alias("word")
+    bit = F.shiftrightunsigned(F.xxhash64("digest"), 58).cast("int").alias("bit")
+    words = copied.select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    marked = texts.select("*", word, bit).join(F.broadcast(words), "word", "left")
+    may_repeat = F.getbit("bits", "bit") == 1
+    single = marked.where(~F.coalesce(may_repeat, F.lit(False))).withColumn(
+        "latest", F.lit(None).cast(copied.schema["latest"].dataType))
+    return single.unionByName(marked.where(may_repeat).join(copied, "digest", "left")).drop("word", "bit", "bits")
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: str = "2026-01-01T00:00:00Z",
@@ -40,28 +58,28 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest ``page_id``
     is a response with the payload; the others are revisits that refer to it.  Smaller payloads are always
     written.  A null html is an empty payload; white space in a url is percent-encoded.  Rows that repeat a
-    ``page_id`` and payload are responses if the first of them is.
+    ``page_id`` and payload are responses if the first of them is.  ``pages`` is read three times, so that
+    payloads without copies need no shuffle.
     """
     html = F.coalesce("html", F.lit(""))
     texts = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("bytes"),
-                         sha1_base32(html.cast("binary")).alias("digest"))
-    latest = texts.groupBy("digest").agg(F.max("page_id").alias("latest"))
-    known = texts.join(latest, "digest")
-    revisit = (F.col("bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("latest"))
+                         F.sha1(html).alias("digest"))
+    revisit = ((F.col("bytes") >= min_revisit_bytes) & F.col("latest").isNotNull()
+               & ~F.col("page_id").eqNullSafe(F.col("latest")))
     page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     uri = F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")
     block_bytes = F.when(revisit, 0).otherwise(F.col("bytes")) + len(HTTP_HEAD)
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit(f"\r\nWARC-Record-ID: <{PAGE_URN}"), page, F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), uri,
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), base32(F.col("digest")),
         F.when(revisit, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                   f"\r\nWARC-Refers-To: <{PAGE_URN}"), F.col("latest").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), block_bytes.cast("string"),
         F.lit("\r\n\r\n" + HTTP_HEAD))
     record = F.concat(head, F.when(revisit, "").otherwise(F.col("html")))
-    known.select(record.alias("value")).write.option("lineSep", RECORD_END).text(folder)
+    _with_latest(texts).select(record.alias("value")).write.option("lineSep", RECORD_END).text(folder)
 
 
 def _parse(chunk: bytes) -> tuple | None:

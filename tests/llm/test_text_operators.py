@@ -144,6 +144,29 @@ def test_records_are_whole_when_files_are_split_otherwise_meanwhile(spark, tmp_p
     assert got == {f"<urn:page:{i}>": base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for i, _, t in rows}
 
 
+def test_only_pages_that_may_have_copies_are_shuffled(spark, tmp_path, monkeypatch):
+    """Pages without copies are written in the order in which they are read, the others after a join."""
+    rows = [(i, "u", f"page {i}") for i in range(300)] + [(i, "u", f"copied {i % 4}") for i in range(300, 320)]
+    rows += [(None, "u", "copied 0"), (None, "u", "nameless"), (None, "u", "nameless")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for words in (warc.COPY_WORDS, 1):  # in a single word, many pages share a bit with a copied one
+            monkeypatch.setattr(warc, "COPY_WORDS", words)
+            folder = tmp_path / str(words)
+            warc.write_archives(pages, str(folder))
+            files = [re.findall(rb"Record-ID: <urn:page:(\d+)>", f.read_bytes()) for f in sorted(folder.glob("part-*"))]
+            in_order = [[int(i) for i in ids] for ids in files if ids == sorted(ids, key=int)]
+            assert (list(range(300)) in in_order) == (words > 1)
+            got = sorted((r.record_id, r.refers_to or "") for r in warc.read_archives(spark, str(folder)).collect())
+            latest = {f"copied {i % 4}": i for i in range(316, 320)}
+            assert got == sorted((f"<urn:page:{'' if i is None else i}>",
+                                  f"<urn:page:{latest[html]}>" if latest.get(html, i) != i else "") for i, _, html in rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_damaged_payloads_show_in_their_digests(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "copied"), (2, "u", "copied"), (3, "u", "whole")],
                                   "page_id long, url string, html string").coalesce(1)
